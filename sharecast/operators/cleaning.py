@@ -50,6 +50,17 @@ def clean_articles(records: DataFrame) -> DataFrame:
     return guarded_filter(typed, "n_tokens_content").dropDuplicates()
 
 
+def no_nulls(cols: Sequence[str]) -> Column:
+    """True when none of ``cols`` is null (NaN is not null).
+
+    Written as one array test rather than one ``IS NOT NULL`` per column: with dozens of
+    columns, per-column predicates make the optimizer's constraint inference grow very large.
+    """
+    cols = list(cols)
+    packed = F.array(*[F.col(c).cast("double") for c in cols])
+    return F.size(F.array_compact(packed)) == F.lit(len(cols))
+
+
 def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows with no null among ``cols`` (NaN is not null)."""
-    return df.dropna(how="any", subset=list(cols))
+    return df.where(no_nulls(cols))

@@ -47,12 +47,17 @@ def tiers(spark: SparkSession, base_dir: str) -> list[Tier]:
 
 
 def modelling_rows(spark: SparkSession, base_dir: str, require_target: bool = True, seed: int | None = SPLIT_SEED) -> DataFrame:
-    """Cleaned rows with no null feature (and target), decoded categories and, with a seed, the keyed split."""
+    """Cleaned rows with no null feature (and target), decoded categories and, with a seed, the keyed split.
+
+    The rows are written once and read back: the fits and audits that follow read a compact,
+    de-duplicated table instead of re-running the cleaning plan, and the optimizer starts from
+    a short plan.
+    """
     rows = complete_rows(cleaned(spark, base_dir), C.FEATURES + ([C.TARGET] if require_target else []))
     rows = with_categories(rows, flag_groups(spark, base_dir))
     if seed is not None:
         rows = with_keyed_split(rows, C.KEY, seed)
-    return rows
+    return materialize(rows, "modelling_rows")
 
 
 @contextmanager

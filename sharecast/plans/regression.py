@@ -12,7 +12,7 @@ from sharecast import columns as C
 from sharecast.operators.evaluation import regression_metrics
 from sharecast.operators.features import DUMMY, INDEXED, FittedFeatures, fit_features
 from sharecast.operators.models import BOOSTED, FOREST, GLM, LINEAR, TREE, ModelConfig, bins_for, regressor
-from sharecast.plans.inputs import materialize, modelling_rows
+from sharecast.plans.inputs import modelling_rows
 
 
 @dataclass
@@ -45,6 +45,6 @@ def holdout_metrics(scored: DataFrame) -> DataFrame:
 
 def linear_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
     """How well least squares on the 36-slot dummy layout predicts shares on held-out articles."""
-    rows = materialize(modelling_rows(spark, base_dir), "modelling_rows")
+    rows = modelling_rows(spark, base_dir)
     fitted = fit_regression(rows, ModelConfig(LINEAR, max_iter=100, reg_param=0.0, elastic_net=0.0), DUMMY)
     return holdout_metrics(fitted.score(rows))
