@@ -220,3 +220,12 @@ def article_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.orderBy(
         F.col(C.KEY).asc_nulls_last(), F.col(C.CRAWLED_AT).asc_nulls_last(), F.col(C.TARGET).asc_nulls_last()
     ).limit(20)
+
+
+def article_current_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge every crawl record into the current-article table (one row per trimmed url) and return it."""
+    from sharecast.operators.current import CurrentArticles, crawl_state
+
+    current = CurrentArticles(spark, fresh_dir(spark, "tables", "current_articles"))
+    current.merge(crawl_state(I.records(spark, base_dir)), batch_id="article_records")
+    return current.read().select("url", "article_id", "first_crawled_at", "last_crawled_at", "shares", "n_records")
