@@ -96,6 +96,9 @@ ZERO_AUDIT_COLUMNS = [
 # Counts that may never be negative in an incoming feature file.
 COUNT_COLUMNS = [c for c in FEATURES if c.startswith("n_tokens_") or c.startswith("num_")]
 
+# Every column of the crawl record table, in order.
+RECORD_COLUMNS = [KEY, URL, CRAWLED_AT, "published_at", "timedelta"] + FEATURES + [TARGET]
+
 # What the cleaned modelling table keeps.
 CLEAN_COLUMNS = [KEY, URL, CRAWLED_AT] + FEATURES + [TARGET]
 

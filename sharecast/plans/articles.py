@@ -12,6 +12,7 @@ from sharecast.functions.expressions import trimmed, truncate_to_int, utc_weekda
 from sharecast.operators import audits
 from sharecast.operators.cleaning import cast_to_int, guarded_filter, project_columns
 from sharecast.plans import inputs as I
+from sharecast.plans.sql_parts import CHANNEL_SQL, CLEANED_CTE, TYPED_RECORDS, WEEKDAY_SQL, truncate_sql
 from sharecast.session import fresh_dir
 
 PERCENTILES = [0.25, 0.50, 0.75, 0.85, 0.95]
@@ -229,3 +230,130 @@ def article_current_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     current = CurrentArticles(spark, fresh_dir(spark, "tables", "current_articles"))
     current.merge(crawl_state(I.records(spark, base_dir)), batch_id="article_records")
     return current.read().select("url", "article_id", "first_crawled_at", "last_crawled_at", "shares", "n_records")
+
+
+# Reference SQL (DuckDB) stating what the jobs above return; the tests compare the two.
+
+PROJECTED_COLUMNS_SQL = f"SELECT {', '.join(C.MODEL_COLUMNS)} FROM article_records"
+
+TRUNCATED_COUNTS_SQL = f"SELECT {C.KEY}, {C.CRAWLED_AT}, " + ", ".join(
+    f"{truncate_sql(c)} AS {c}" for c in C.INT_COLUMNS
+) + " FROM article_records"
+
+SHORT_ARTICLES_SQL = f"""
+SELECT article_id, crawled_at, url, n FROM (
+  SELECT article_id, crawled_at, url, {truncate_sql('n_tokens_content')} AS n FROM article_records
+) WHERE n < 10
+"""
+
+GUARDED_BODIES_SQL = f"""
+WITH t AS (SELECT article_id, crawled_at, {truncate_sql('n_tokens_content')} AS n_tokens_content FROM article_records)
+SELECT * FROM t WHERE NOT EXISTS (SELECT 1 FROM t WHERE n_tokens_content = 0) OR n_tokens_content > 10
+"""
+
+
+def _decode_sql(flags: list[str], case_sql: str, out: str) -> str:
+    typed = ", ".join(f"{truncate_sql(f)} AS {f}" for f in flags)
+    n_set = " + ".join(f"CAST(coalesce({f} = 1, false) AS INTEGER)" for f in flags)
+    return f"SELECT article_id, crawled_at, {case_sql} AS {out}, {n_set} AS n_set FROM (SELECT article_id, crawled_at, {typed} FROM article_records)"
+
+
+CHANNEL_DECODE_SQL = _decode_sql(C.CHANNEL_FLAGS, CHANNEL_SQL, "data_channel")
+WEEKDAY_DECODE_SQL = _decode_sql(C.WEEKDAY_FLAGS, WEEKDAY_SQL, "weekday")
+
+CLEANED_ARTICLES_SQL = f"WITH {CLEANED_CTE} SELECT * FROM cleaned"
+
+SHAPE_SQL = f"""
+WITH {CLEANED_CTE}
+SELECT 'raw' AS stage, (SELECT count(*) FROM article_records) AS n_rows, {len(C.RECORD_COLUMNS)} AS n_cols
+UNION ALL
+SELECT 'clean', (SELECT count(*) FROM cleaned), {len(C.CLEAN_COLUMNS)}
+"""
+
+SHARES_DESCRIBE_SQL = """
+SELECT count(shares) AS n, avg(shares) AS mean, stddev_samp(shares) AS stddev, min(shares) AS min, max(shares) AS max
+FROM article_records
+"""
+
+SHARES_EXACT_PERCENTILES_SQL = f"""
+WITH {CLEANED_CTE},
+v AS (SELECT shares, row_number() OVER (ORDER BY shares) AS pos, count(*) OVER () AS n FROM cleaned WHERE shares IS NOT NULL),
+p AS (SELECT unnest([0.25, 0.5, 0.75, 0.85, 0.95]) AS p)
+SELECT p.p, (SELECT shares FROM v WHERE pos = CAST(ceil(p.p * v.n - 1e-9) AS BIGINT) LIMIT 1) AS value
+FROM p LEFT JOIN (SELECT DISTINCT n FROM v) v ON true
+"""
+
+ZERO_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} = 0) AS n_zero FROM typed" for c in C.ZERO_AUDIT_COLUMNS
+)
+ZERO_COUNTS_SQL = f"WITH typed AS ({TYPED_RECORDS})\n{ZERO_COUNTS_SQL}"
+
+NULL_COUNTS_SQL = f"WITH typed AS ({TYPED_RECORDS})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{'int' if c in C.INT_COLUMNS else ('bigint' if c == C.KEY else ('string' if c == C.URL else ('timestamp' if c in (C.CRAWLED_AT, 'published_at') else 'double')))}' AS dtype, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS n_null FROM typed"
+    for c in C.RECORD_COLUMNS
+)
+
+SHORT_CONTENT_SQL = f"""
+SELECT 'n_tokens_content' AS column_name, 10 AS threshold,
+  count(*) FILTER (WHERE n < 10) AS n_below, count(*) FILTER (WHERE n = 0) AS n_zero, count(*) FILTER (WHERE n = 10) AS n_at
+FROM (SELECT {truncate_sql('n_tokens_content')} AS n FROM article_records)
+"""
+
+NUMERIC_PROFILE_SQL = f"WITH {CLEANED_CTE}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS n, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    f"count(*) FILTER (WHERE {c} = 0) AS n_zero, avg(CAST({c} AS DOUBLE)) AS mean, stddev_samp(CAST({c} AS DOUBLE)) AS stddev, "
+    f"CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max FROM cleaned"
+    for c in C.NUMERIC_FEATURES + [C.TARGET]
+)
+
+DUPLICATES_SQL = """
+WITH per_key AS (SELECT article_id, count(*) AS rows FROM article_records GROUP BY article_id),
+top AS (SELECT article_id, rows FROM per_key ORDER BY rows DESC, article_id LIMIT 1)
+SELECT (SELECT count(*) FROM article_records) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM article_records)) AS n_distinct_rows,
+       (SELECT count(*) FROM article_records) - (SELECT count(*) FROM (SELECT DISTINCT * FROM article_records)) AS n_repeated,
+       (SELECT count(*) FROM per_key) AS n_articles,
+       (SELECT count(DISTINCT regexp_replace(url, '^\\s+|\\s+$', '', 'g')) FROM article_records) AS n_urls,
+       (SELECT article_id FROM top) AS top_article_id,
+       (SELECT rows FROM top) AS top_article_rows
+"""
+
+
+def _n_set_null(flags: list[str]) -> str:
+    return " + ".join(f"CAST({truncate_sql(f)} = 1 AS INTEGER)" for f in flags)
+
+
+FLAG_CONFLICTS_SQL = f"""
+SELECT 'data_channel' AS group_name, {_n_set_null(C.CHANNEL_FLAGS)} AS n_set, count(*) AS n_rows FROM article_records GROUP BY 2
+UNION ALL
+SELECT 'weekday', {_n_set_null(C.WEEKDAY_FLAGS)}, count(*) FROM article_records GROUP BY 2
+"""
+
+WEEKDAY_CONSISTENCY_SQL = f"""
+WITH t AS (
+  SELECT {', '.join(f'{truncate_sql(f)} AS {f}' for f in C.WEEKDAY_FLAGS)},
+         (CAST(floor(epoch_us(published_at) / 86400000000.0) AS BIGINT) + 3) % 7 AS d
+  FROM article_records WHERE published_at IS NOT NULL
+), c AS (
+  SELECT {' + '.join(f'CAST({f} = 1 AS INTEGER)' for f in C.WEEKDAY_FLAGS)} AS n_set,
+         CASE {' '.join(f'WHEN {f} = 1 THEN {i}' for i, f in enumerate(C.WEEKDAY_FLAGS))} END AS flag_day,
+         CASE WHEN d < 0 THEN d + 7 ELSE d END AS true_day
+  FROM t WHERE {' AND '.join(f'{f} IS NOT NULL' for f in C.WEEKDAY_FLAGS)}
+)
+SELECT count(*) AS n_checked,
+       count(*) FILTER (WHERE n_set = 1 AND flag_day = true_day) AS n_match,
+       count(*) FILTER (WHERE n_set = 1 AND flag_day <> true_day) AS n_mismatch,
+       count(*) FILTER (WHERE n_set = 0) AS n_no_flag,
+       count(*) FILTER (WHERE n_set >= 2) AS n_multi_flag
+FROM c
+"""
+
+CURRENT_ARTICLES_SQL = """
+WITH k AS (SELECT regexp_replace(url, '^\\s+|\\s+$', '', 'g') AS key, * FROM article_records WHERE url IS NOT NULL),
+last AS (SELECT key, max(crawled_at) AS last_crawled_at FROM k GROUP BY key)
+SELECT k.key AS url, min(article_id) AS article_id, min(crawled_at) AS first_crawled_at, last.last_crawled_at,
+       max(shares) FILTER (WHERE crawled_at = last.last_crawled_at) AS shares, count(*) AS n_records
+FROM k JOIN last USING (key)
+GROUP BY k.key, last.last_crawled_at
+"""

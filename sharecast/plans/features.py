@@ -21,6 +21,7 @@ from sharecast.operators.features import (
 )
 from sharecast.operators.split import with_keyed_split
 from sharecast.plans import inputs as I
+from sharecast.plans.sql_parts import CHANNEL_SQL, CLEANED_CTE, WEEKDAY_SQL, bucket_sql, not_null_sql
 from sharecast.session import fresh_dir
 
 
@@ -91,3 +92,40 @@ def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     path = fresh_dir(spark, "tables", "feature_table")
     out.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return; the tests compare the two.
+NUMERIC_VECTORS_SQL = f"""WITH {CLEANED_CTE}
+SELECT article_id, crawled_at, [{', '.join(f'CAST({c} AS DOUBLE)' for c in C.NUMERIC_FEATURES)}] AS numeric_features
+FROM cleaned WHERE {not_null_sql(C.NUMERIC_FEATURES)}
+"""
+
+FLAG_VECTORS_SQL = f"""WITH {CLEANED_CTE}
+SELECT article_id, crawled_at, [{', '.join(f'CAST({c} AS DOUBLE)' for c in C.FLAGS)}] AS flags
+FROM cleaned WHERE {not_null_sql(C.FLAGS)}
+"""
+
+_TRAINING = f"""WITH {CLEANED_CTE},
+train AS (
+  SELECT *, {CHANNEL_SQL} AS data_channel, {WEEKDAY_SQL} AS weekday FROM cleaned
+  WHERE {not_null_sql(C.FEATURES + [C.TARGET])} AND {bucket_sql('article_id')} < 7000
+)"""
+
+STANDARDIZATION_SQL = _TRAINING + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i} AS slot, avg(CAST({c} AS DOUBLE)) AS mean, stddev_samp(CAST({c} AS DOUBLE)) AS stddev FROM train"
+    for i, c in enumerate(C.NUMERIC_FEATURES)
+)
+
+CATEGORY_INDEX_SQL = f"""{_TRAINING},
+s AS (SELECT 'data_channel' AS column_name, data_channel AS value FROM train
+      UNION ALL SELECT 'weekday', weekday FROM train),
+c AS (SELECT column_name, value, count(*) AS n FROM s GROUP BY ALL),
+k AS (SELECT column_name, count(value) AS k FROM c GROUP BY column_name)
+SELECT c.column_name, value, n,
+       CAST(CASE WHEN value IS NULL THEN k.k
+            ELSE row_number() OVER (PARTITION BY c.column_name, value IS NULL ORDER BY n DESC, value) - 1 END AS DOUBLE) AS idx
+FROM c JOIN k USING (column_name)
+UNION ALL
+SELECT column_name, NULL, 0, CAST(k AS DOUBLE) FROM k
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.column_name = k.column_name AND c.value IS NULL)
+"""

@@ -13,6 +13,7 @@ from sharecast.operators.evaluation import confusion_counts, weighted_class_metr
 from sharecast.operators.features import label_index_table
 from sharecast.operators.split import with_keyed_split, with_seeded_split
 from sharecast.plans import inputs as I
+from sharecast.plans.sql_parts import CHANNEL_SQL, CLEANED_CTE, bucket_sql, tier_join
 
 TIER_PROBS = [0.25, 0.50, 0.75, 0.85, 0.95]
 
@@ -160,3 +161,66 @@ def seeded_random_split(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = rows.groupBy("is_train").agg(F.count(F.lit(1)).alias("n"))
     parts = spark.createDataFrame([("train", True), ("test", False)], "part string, is_train boolean")
     return parts.join(counts, "is_train", "left").select("part", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return; the tests compare the two.
+_TIERED = f"""WITH {CLEANED_CTE},
+tiered AS (
+  SELECT c.*, t.tier_name, t.tier_id, {bucket_sql('c.article_id')} < 7000 AS is_train
+  FROM cleaned c {tier_join('c.shares')}
+)"""
+
+TIER_LABELS_SQL = f"{_TIERED} SELECT article_id, crawled_at, shares, tier_name, tier_id FROM tiered"
+
+TIER_COUNTS_SQL = f"{_TIERED} SELECT tier_name, count(*) AS n FROM tiered GROUP BY tier_name"
+
+TIER_MIX_BY_CHANNEL_SQL = f"""{_TIERED},
+c AS (SELECT {CHANNEL_SQL} AS data_channel, tier_name FROM tiered)
+SELECT data_channel, tier_name, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY data_channel) AS fraction
+FROM c GROUP BY data_channel, tier_name
+"""
+
+_TRAIN_TIER_COUNTS = "SELECT tier_name, count(*) AS n FROM tiered WHERE is_train AND tier_name IS NOT NULL GROUP BY tier_name"
+
+MAJORITY_TIER_SQL = f"{_TIERED} {_TRAIN_TIER_COUNTS} ORDER BY n DESC, tier_name LIMIT 1"
+
+LARGEST_TIER_SQL = f"{_TIERED} SELECT max(n) AS max_n FROM ({_TRAIN_TIER_COUNTS})"
+
+MAJORITY_INDICATOR_SQL = f"""{_TIERED},
+m AS ({_TRAIN_TIER_COUNTS} ORDER BY n DESC, tier_name LIMIT 1)
+SELECT article_id, crawled_at, tiered.tier_name,
+       CASE WHEN tiered.tier_name = (SELECT tier_name FROM m) THEN 1.0 ELSE 0.0 END AS is_majority
+FROM tiered WHERE NOT is_train
+"""
+
+MAJORITY_BASELINE_SQL = f"""{_TIERED},
+m AS ({_TRAIN_TIER_COUNTS} ORDER BY n DESC, tier_name LIMIT 1),
+t AS (SELECT CASE WHEN tier_name = (SELECT tier_name FROM m) THEN 1.0 ELSE 0.0 END AS y FROM tiered WHERE NOT is_train),
+p AS (SELECT count(*) AS n, avg(y) AS p FROM t)
+SELECT (SELECT tier_name FROM m) AS tier_name, n AS n_test, p AS accuracy, 2 * p * p / (1 + p) AS f1 FROM p
+"""
+
+CONSTANT_PREDICTION_SQL = f"{_TIERED} SELECT article_id, crawled_at, 1.0 AS prediction FROM tiered WHERE NOT is_train"
+
+KEYED_SPLIT_SQL = f"""WITH {CLEANED_CTE}
+SELECT article_id, crawled_at, CAST({bucket_sql('article_id')} AS INTEGER) AS bucket, {bucket_sql('article_id')} < 7000 AS is_train
+FROM cleaned
+"""
+
+DERIVED_TIER_CUTS_SQL = f"""{_TIERED},
+v AS (SELECT shares, row_number() OVER (ORDER BY shares) AS pos, count(*) OVER () AS n FROM tiered WHERE is_train AND shares IS NOT NULL),
+cuts AS (
+  SELECT i, (SELECT shares FROM v WHERE pos = CAST(ceil(p * (SELECT max(n) FROM v) - 1e-9) AS BIGINT) LIMIT 1) AS c
+  FROM (SELECT unnest([1, 2, 3, 4, 5]) AS i, unnest([0.25, 0.5, 0.75, 0.85, 0.95]) AS p)
+),
+b AS (
+  SELECT t.tier_id, t.tier_name,
+         CASE WHEN t.tier_id = 1 THEN NULL ELSE (SELECT c FROM cuts WHERE i = t.tier_id - 1) END AS lower_shares,
+         CASE WHEN t.tier_id = 6 THEN NULL ELSE (SELECT c FROM cuts WHERE i = t.tier_id) END AS upper_shares
+  FROM popularity_tiers t
+)
+SELECT b.*, (SELECT count(*) FROM v WHERE (lower_shares IS NULL OR v.shares >= lower_shares)
+                                         AND (upper_shares IS NULL OR v.shares < upper_shares)) AS n_train
+FROM b
+"""
