@@ -218,9 +218,14 @@ def ftest_table(train: DataFrame, slots: list[str], target: str = C.TARGET, alph
     statistics of the scaled layout. One aggregate pass computes every r; only the 36 numbers
     reach the driver. A constant slot has no r: null F and p, not selected.
     """
-    row = train.agg(
-        F.count(F.lit(1)).alias("n"), *[F.corr(F.col(c).cast("double"), F.col(target)).alias(f"r{i}") for i, c in enumerate(slots)]
-    ).first()
+    y = F.col(target).cast("double")
+
+    def correlation(c: str):
+        # corr() divides by zero on a constant slot under ANSI mode; try_divide gives null instead.
+        x = F.col(c).cast("double")
+        return F.try_divide(F.covar_samp(x, y), F.sqrt(F.var_samp(x) * F.var_samp(y)))
+
+    row = train.agg(F.count(F.lit(1)).alias("n"), *[correlation(c).alias(f"r{i}") for i, c in enumerate(slots)]).first()
     n = row["n"]
     out = []
     for i, name in enumerate(slots):
