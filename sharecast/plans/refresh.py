@@ -51,7 +51,8 @@ def feed_articles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incremental_model_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per arrival window: data seen, served and candidate held-out RMSE, and whether the model was replaced."""
+    """Step 0 for the initial model, then one row per arrival window: data seen, served and candidate
+    held-out RMSE, and whether the candidate replaced the served model."""
     cfg = _served_config(spark, base_dir)
     cols = C.FEATURES + [C.TARGET, "is_train"]
     base = I.modelling_rows(spark, base_dir).select(*cols)
@@ -60,7 +61,10 @@ def incremental_model_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
     served = fit_regression(base, cfg, DUMMY)
     version = 0
-    out = []
+    # Step 0: the initially served model on the records alone.
+    first = regression_metrics(served.score(base.where(~F.col("is_train")))).first()
+    counts = base.agg(F.count_if(F.col("is_train")).alias("n_train"), F.count_if(~F.col("is_train")).alias("n_holdout")).first()
+    out = [(0, None, 0, counts["n_train"], counts["n_holdout"], first["rmse"], first["rmse"], False, version)]
     for step, start in enumerate(windows, start=1):
         seen = base.unionByName(arrivals.where(F.col("window_start") <= F.lit(start)).drop("window_start"))
         candidate = fit_regression(seen, cfg, DUMMY)
