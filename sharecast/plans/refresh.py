@@ -42,7 +42,8 @@ def _served_config(spark: SparkSession, base_dir: str) -> ModelConfig:
 
 def feed_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loaded feed rows cleaned like the records: int truncation, non-empty bodies, complete rows, keyed split."""
-    rows = feed.loaded_rows(feed.classify_lines(read_table(spark, base_dir, I.FEED)))
+    # Written once: the cleaning steps below then start from a short plan.
+    rows = I.materialize(feed.loaded_rows(feed.classify_lines(read_table(spark, base_dir, I.FEED))), "feed_loaded")
     arrived = read_table(spark, base_dir, I.FEED).groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
     rows = cast_to_int(rows.join(arrived, "file_name"))
     rows = complete_rows(rows.where(F.col("n_tokens_content") > 10), C.FEATURES + [C.TARGET])

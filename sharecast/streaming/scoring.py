@@ -23,19 +23,29 @@ SCORES = "scores"
 SCORES_SCHEMA = "file_name string, line_no int, url string, prediction double"
 
 
-def scorable_rows(classified: DataFrame) -> DataFrame:
+def scorable_loaded(loaded: DataFrame) -> DataFrame:
     """Loaded feed rows, truncated like the cleaned table, with a body over ten words and no null feature."""
-    rows = cast_to_int(feed.loaded_rows(classified))
+    rows = cast_to_int(loaded)
     return complete_rows(rows.where(F.col("n_tokens_content") > 10), C.FEATURES)
 
 
+def scorable_rows(classified: DataFrame) -> DataFrame:
+    """The scorable rows of a classified feed."""
+    return scorable_loaded(feed.loaded_rows(classified))
+
+
 def run_scoring(spark: SparkSession, model_path: str, landing_dir: str, out_dir: str, checkpoint_dir: str,
                 max_files_per_trigger: int = 100) -> None:
     model = PipelineModel.load(model_path)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        scored = model.transform(scorable_rows(feed.classify_lines(batch)))
-        write_batch(scored.select("file_name", "line_no", C.URL, "prediction"), os.path.join(out_dir, SCORES), batch_id)
+        # Cached, the parsed batch is a leaf for the optimizer under the cleaning and scoring steps.
+        loaded = feed.loaded_rows(feed.classify_lines(batch)).persist()
+        try:
+            scored = model.transform(scorable_loaded(loaded))
+            write_batch(scored.select("file_name", "line_no", C.URL, "prediction"), os.path.join(out_dir, SCORES), batch_id)
+        finally:
+            loaded.unpersist()
 
     writer = (
         feed_stream(spark, landing_dir, max_files_per_trigger)
