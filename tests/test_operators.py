@@ -165,3 +165,20 @@ def test_ftest_keeps_signal_and_drops_constant_and_noise(spark):
     assert got["a"].selected and got["a"].p_value < 1e-10
     assert not got["k"].selected and got["k"].f_stat is None
     assert got["z"].p_value > 0.05
+
+
+def test_csv_scan_round_trip_with_padded_names(spark, tmp_path):
+    from sharecast.sources.csv import csv_scan
+
+    path = tmp_path / "f.csv"
+    path.write_text("u, a, y\nx, 12.0, 593\nz, 1.5, 7\n")
+    raw = csv_scan(spark, str(path))
+    assert raw.columns == ["u", " a", " y"]
+    assert dict(raw.dtypes)[" a"] == "double" and dict(raw.dtypes)[" y"] == "double"
+    trimmed_df = csv_scan(spark, str(path), trim_names=True)
+    assert trimmed_df.columns == ["u", "a", "y"]
+    assert sorted(tuple(r) for r in trimmed_df.collect()) == [("x", 12.0, 593.0), ("z", 1.5, 7.0)]
+    bad = tmp_path / "g.csv"
+    bad.write_text("a, a\n1, 2\n")
+    with pytest.raises(ValueError):
+        csv_scan(spark, str(bad), trim_names=True)
