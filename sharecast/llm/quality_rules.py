@@ -46,7 +46,7 @@ THRESHOLDS = (
 )
 
 
-def _measures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def text_measures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Counts per document. Word windows are compared by 64-bit hash within one document."""
     text = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     words = text.select(
@@ -117,7 +117,7 @@ def quality_rules(
     Columns other than the id and the text are not carried along, so their names cannot clash.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    rows = _measures(docs, id_col, text_col).withColumn("base_failed", failed)
+    rows = text_measures(docs, id_col, text_col).withColumn("base_failed", failed)
     return rows.withColumn("kept", ~F.col("base_failed") & _verdict(thresholds)).withColumnRenamed("id", id_col)
 
 

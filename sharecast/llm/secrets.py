@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharecast.llm.storage import written
 from sharecast.sources.tables import read_table
 
 
@@ -101,7 +102,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", ledger: DataFrame | No
     Texts without findings, empty and null ones get an empty list; repeated rows stay repeated.
     Of clashing names only ``secret_spans`` and ``blob_id`` are replaced.
     """
-    fresh = update_ledger(docs, text_col, ledger).select("blob_id", "found")
+    # Written, the findings are a small table: a blob that very many rows share is not one task's work.
+    fresh = written(update_ledger(docs, text_col, ledger), "scanned_blobs").select("blob_id", "found")
     if ledger is not None:
         fresh = fresh.unionByName(ledger.where(F.col("rule_version") == RULE_VERSION).select("blob_id", "found"))
     found = fresh.where(F.size("found") > 0).withColumnRenamed("found", "secret_spans")
