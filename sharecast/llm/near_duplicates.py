@@ -7,8 +7,8 @@ buckets. Within a bucket only star-shaped pairs are made, from one centre to the
 pair is confirmed on the full shingle sets.
 
 A star leaves pairs between its leaves untested. They only matter while a bucket still holds
-documents of several groups, so stars are repeated, each with a new centre from the bucket's
-smallest group, until no bucket has an untested pair across groups.
+documents of several groups, so stars are repeated around more and more of the documents outside
+the bucket's largest group, until no bucket has an untested pair across groups.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sharecast.llm.storage import written
@@ -152,21 +152,24 @@ def find_near_duplicates(
     # First one pair per document, to the smallest centre it meets: this already ties most copies.
     pairs = buckets.where("id != centre").groupBy(F.col("id").alias("a")).agg(F.min("centre").alias("b"))
     groups = connected_groups(confirmed(pairs))
-    rows = buckets.select("bucket", "id")
+    rows, stars = buckets.select("bucket", "id"), 4
     while True:
         grouped = rows.join(groups, "id", "left").select("bucket", "id", F.coalesce("group", "id").alias("group"))
-        parts = grouped.groupBy("bucket", "group").agg(F.count("*").alias("size"), F.max("id").alias("centre"))
-        centres = parts.groupBy("bucket").agg(
-            F.count("*").alias("parts"), F.min(F.struct("size", "centre", F.col("group").alias("centre_group"))).alias("c")
-        )
-        centres = written(centres.where("parts > 1").select("bucket", "c.centre", "c.centre_group"), "centres")
+        sizes = grouped.groupBy("bucket", "group").agg(F.count("*").alias("size"))
+        largest = sizes.groupBy("bucket").agg(F.max(F.struct("size", "group")).alias("largest"), F.count("*").alias("parts"))
+        outside = grouped.join(largest.where("parts > 1"), "bucket").where("group != largest.group")
+        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("id"))
+        centres = outside.withColumn("rank", rank).where(F.col("rank") <= stars)
+        centres = written(centres.select("bucket", F.col("id").alias("centre"), F.col("group").alias("centre_group")), "centres")
         if centres.isEmpty():
             break
-        star = written(grouped.join(centres, "bucket"), "stars")
-        pairs = star.where("group != centre_group").select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b"))
-        found = confirmed(pairs.distinct()).unionByName(groups.select(F.col("id").alias("a"), F.col("group").alias("b")))
+        rows = written(grouped.join(centres.select("bucket").distinct(), "bucket", "left_semi"), "open_buckets")
+        pairs = rows.join(centres, "bucket").where("group != centre_group")
+        pairs = pairs.select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")).distinct()
+        found = confirmed(pairs).unionByName(groups.select(F.col("id").alias("a"), F.col("group").alias("b")))
         groups = connected_groups(found)
-        rows = star.where("id != centre").select("bucket", "id")
+        done = centres.select("bucket", F.col("centre").alias("id"))
+        rows, stars = rows.select("bucket", "id").join(done, ["bucket", "id"], "left_anti"), 4 * stars
 
     members = sketches.select("id", "n", "set_key").distinct().join(firsts, "set_key", "left")
     named = members.join(groups.withColumnRenamed("id", "node"), "node", "left")
