@@ -7,8 +7,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-_PRIME = np.uint64(0x9E3779B97F4A7C15)
-_powers = np.ones(1, np.uint64)
+_PRIME = 0x9E3779B97F4A7C15
+_powers = {False: np.ones(1, np.uint64), True: np.ones(1, np.uint64)}
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,12 +41,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def powers(n: int) -> np.ndarray:
-    """At least n powers of an odd constant, modulo 2**64."""
-    global _powers
-    if len(_powers) < n:
-        _powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(2 * n, _PRIME)]), dtype=np.uint64)
-    return _powers
+def powers(n: int, inverse: bool = False) -> np.ndarray:
+    """At least n powers of an odd constant, or of its inverse, modulo 2**64."""
+    if len(_powers[inverse]) < n:
+        base = np.uint64(pow(_PRIME, -1, 2**64) if inverse else _PRIME)
+        _powers[inverse] = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(2 * n, base)]), dtype=np.uint64)
+    return _powers[inverse]
 
 
 def word_bounds(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
