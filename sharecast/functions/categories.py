@@ -8,12 +8,14 @@ instead of joining every article row against them.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sharecast.sources.tables import collect_config
+from sharecast import columns as C
+from sharecast.sources.tables import config_rows
 
 
 @dataclass(frozen=True)
@@ -32,9 +34,11 @@ class Tier:
 
 
 def load_flag_groups(flag_groups: DataFrame) -> dict[str, FlagGroup]:
-    rows = collect_config(flag_groups.select("group_name", "position", "flag_column", "value").distinct())
+    rows = config_rows(flag_groups.select("group_name", "position", "flag_column", "value").distinct())
     groups: dict[str, list] = {}
     for r in rows:
+        if r["flag_column"] not in C.FLAGS:
+            raise ValueError(f"flag group {r['group_name']!r} names {r['flag_column']!r}, which is no flag column of the article table")
         groups.setdefault(r["group_name"], []).append(r)
     out = {}
     for name, members in groups.items():
@@ -43,12 +47,17 @@ def load_flag_groups(flag_groups: DataFrame) -> dict[str, FlagGroup]:
     return out
 
 
-def load_tiers(tiers: DataFrame) -> list[Tier]:
-    rows = collect_config(tiers.select("tier_id", "tier_name", "lower_shares", "upper_shares"))
-    return [
+def load_tiers(table: DataFrame) -> list[Tier]:
+    rows = config_rows(table.select("tier_id", "tier_name", "lower_shares", "upper_shares"))
+    tiers = [
         Tier(r["tier_id"], r["tier_name"], r["lower_shares"], r["upper_shares"])
         for r in sorted(rows, key=lambda r: r["tier_id"])
     ]
+    by_range = sorted(tiers, key=lambda t: -math.inf if t.lower is None else t.lower)
+    for below, above in zip(by_range, by_range[1:]):
+        if below.upper is None or above.lower is None or below.upper > above.lower:
+            raise ValueError(f"popularity tiers {below.name!r} and {above.name!r} overlap")
+    return tiers
 
 
 def decode_one_hot(group: FlagGroup) -> Column:

@@ -54,18 +54,14 @@ def weighted_class_metrics(confusion: DataFrame) -> DataFrame:
 
     precision of a never-predicted class is 0; fpr of a class holding every row is 0.
     """
-    truth = confusion.groupBy("true_class").agg(F.sum("n").alias("n_k"))
-    predicted = confusion.groupBy(F.col("pred_class").alias("true_class")).agg(F.sum("n").alias("p_k"))
-    correct = confusion.where(F.col("true_class").eqNullSafe(F.col("pred_class"))).select(
-        "true_class", F.col("n").alias("tp_k")
-    )
-    per_class = (
-        truth.join(predicted, truth["true_class"].eqNullSafe(predicted["true_class"]), "left")
-        .select(truth["true_class"], "n_k", F.coalesce("p_k", F.lit(0)).alias("p_k"))
-        .alias("c")
-        .join(correct.alias("t"), F.col("c.true_class").eqNullSafe(F.col("t.true_class")), "left")
-        .select("c.true_class", "n_k", "p_k", F.coalesce("tp_k", F.lit(0)).alias("tp_k"))
-    )
+    # Every count goes to its true and to its predicted class, so the counts are read (and the rows
+    # behind them scored) once.
+    correct = F.when(F.col("true_class").eqNullSafe(F.col("pred_class")), F.col("n")).otherwise(0)
+    entry = lambda cls, n_k, p_k, tp_k: F.struct(F.col(cls).alias("cls"), n_k.alias("n_k"), p_k.alias("p_k"), tp_k.alias("tp_k"))
+    none, n = F.lit(0).cast("bigint"), F.col("n")
+    entries = F.explode(F.array(entry("true_class", n, none, correct.cast("bigint")), entry("pred_class", none, n, none)))
+    sums = confusion.select(entries.alias("e")).groupBy("e.cls").agg(*(F.sum(f"e.{c}").alias(c) for c in ("n_k", "p_k", "tp_k")))
+    per_class = sums.where("n_k > 0")
     n = F.sum("n_k").over(_whole())
     w = F.col("n_k") / F.col("n")
     terms = per_class.withColumn("n", n).select(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharecast import columns as C
-from sharecast.functions.categories import FlagGroup, count_set, decode_one_hot
+from sharecast.functions.categories import FlagGroup, decode_one_hot
 from sharecast.functions.distributions import f_upper_tail
 
 DUMMY = "dummy"
@@ -35,20 +35,15 @@ def with_categories(df: DataFrame, groups: dict[str, FlagGroup]) -> DataFrame:
     return df.withColumns({name: decode_one_hot(groups[name]) for name in CATEGORY_COLUMNS})
 
 
-def with_flag_counts(df: DataFrame, group: FlagGroup, out: str = "n_set", null_if_any_null: bool = False) -> DataFrame:
-    return df.withColumn(out, count_set(group, null_if_any_null))
-
-
 def numeric_assembler(out: str = "numeric_features") -> VectorAssembler:
     return VectorAssembler(inputCols=C.NUMERIC_FEATURES, outputCol=out, handleInvalid="keep")
 
 
-def feature_stages(layout: str, select: bool = False, selection_target: str = C.TARGET, alpha: float = 0.05) -> list:
+def feature_stages(layout: str) -> list:
     """Unfitted stages that build one layout from a cleaned, decoded table.
 
     dummy:   23 standardized numerics, then the 13 raw flags (36 slots).
     indexed: 23 standardized numerics, then the channel and weekday indexes (25 slots).
-    With ``select`` an F-test against ``selection_target`` keeps slots with p < ``alpha``.
     """
     stages: list = [
         numeric_assembler("numeric_features"),
@@ -73,18 +68,6 @@ def feature_stages(layout: str, select: bool = False, selection_target: str = C.
         )
     else:
         raise ValueError(f"unknown layout {layout!r}")
-    if select:
-        stages.append(
-            UnivariateFeatureSelector(
-                featuresCol=LAYOUT_COLUMN[layout],
-                outputCol=SELECTED,
-                labelCol=selection_target,
-                selectionMode="fpr",
-            )
-            .setFeatureType("continuous")
-            .setLabelType("continuous")
-            .setSelectionThreshold(alpha)
-        )
     return stages
 
 
@@ -130,11 +113,22 @@ class EmptySelectionError(ValueError):
 
 def fit_features(train: DataFrame, layout: str, select: bool = False, selection_target: str = C.TARGET) -> FittedFeatures:
     """Fit the layout's stages on training rows. An empty F-test selection is an error."""
-    model = Pipeline(stages=feature_stages(layout, select, selection_target)).fit(train)
-    fitted = FittedFeatures(model, layout, select)
-    if select and not fitted.selected_slots:
-        raise EmptySelectionError(f"the F-test kept no slot of the {layout} layout")
-    return fitted
+    fitted = FittedFeatures(Pipeline(stages=feature_stages(layout)).fit(train), layout, False)
+    return with_selection(fitted, fitted.transform(train), selection_target) if select else fitted
+
+
+def with_selection(fitted: FittedFeatures, train: DataFrame, target: str = C.TARGET, alpha: float = 0.05) -> FittedFeatures:
+    """Add an F-test filter to fitted features: it keeps the slots with p < ``alpha`` against ``target``.
+
+    ``train`` are training rows that the fitted stages have transformed.
+    """
+    selector = UnivariateFeatureSelector(
+        featuresCol=fitted.features_col, outputCol=SELECTED, labelCol=target, selectionMode="fpr"
+    ).setFeatureType("continuous").setLabelType("continuous").setSelectionThreshold(alpha)
+    selected = FittedFeatures(PipelineModel(fitted.model.stages + [selector.fit(train)]), fitted.layout, True)
+    if not selected.selected_slots:
+        raise EmptySelectionError(f"the F-test kept no slot of the {fitted.layout} layout")
+    return selected
 
 
 def layout_arrays(df: DataFrame) -> DataFrame:

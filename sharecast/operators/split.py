@@ -32,8 +32,3 @@ def with_seeded_split(df: DataFrame, seed: int, train_share: float = 0.7, cols:
     cut = int(round(train_share * BUCKETS))
     cols = list(cols) if cols is not None else [c for c in df.columns if c != "is_train"]
     return df.withColumn("is_train", row_hash_uniform_bucket(cols, seed, BUCKETS) < F.lit(cut))
-
-
-def train_test(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The two parts of a frame carrying ``is_train``."""
-    return df.where(F.col("is_train")), df.where(~F.col("is_train"))

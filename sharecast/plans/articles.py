@@ -11,6 +11,7 @@ from sharecast.functions.categories import count_set, decode_one_hot
 from sharecast.functions.expressions import trimmed, truncate_to_int, utc_weekday_index
 from sharecast.operators import audits
 from sharecast.operators.cleaning import cast_to_int, guarded_filter, project_columns
+from sharecast.operators.features import with_categories
 from sharecast.plans import inputs as I
 from sharecast.plans.sql_parts import CHANNEL_SQL, CLEANED_CTE, TYPED_RECORDS, WEEKDAY_SQL, truncate_sql
 from sharecast.session import fresh_dir
@@ -209,6 +210,19 @@ def numeric_feature_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.numeric_profile(I.cleaned(spark, base_dir), C.NUMERIC_FEATURES + [C.TARGET])
 
 
+def popularity_by_channel_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shares by channel and publication weekday, with totals ('all'); an article counts by its latest crawl."""
+    rows = with_categories(I.cleaned(spark, base_dir).where(F.col("shares").isNotNull() & ~F.isnan("shares")), I.flag_groups(spark, base_dir))
+    named = [F.coalesce(c, F.lit("none")).alias(c) for c in ("data_channel", "weekday")]
+    # Negated, the latest crawl and then the largest shares come first.
+    first = F.min(F.struct((-F.unix_micros("crawled_at")).alias("age"), (-F.col("shares")).alias("less"), *named))
+    articles = rows.groupBy("article_id").agg(first.alias("a")).select("a.data_channel", "a.weekday", (-F.col("a.less")).alias("shares"))
+    return articles.cube("data_channel", "weekday").agg(
+        F.count("*").alias("n_articles"), F.avg("shares").alias("mean_shares"),
+        F.expr("percentile_disc(0.5) within group (order by shares)").cast("double").alias("median_shares"),
+    ).fillna("all", ["data_channel", "weekday"])
+
+
 def article_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """Twenty cleaned records with decoded channel and weekday, lowest article id first."""
     groups = I.flag_groups(spark, base_dir)

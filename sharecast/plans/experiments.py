@@ -1,13 +1,13 @@
 """The experiment grid: every configured run (``model_runs``) split, fitted, scored and evaluated.
 
 Work is shared across runs: the modelling rows are written once; feature stages are fitted once
-per (split, layout, selector) group and the transformed rows are kept while that group's
-estimators fit. Only metrics (a few numbers per run) reach the driver; per-row predictions are
+per split and layout, and the transformed rows are kept while the runs on them last. Only metrics (a few numbers per run) reach the driver; per-row predictions are
 written by Spark, partitioned by run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 
 from sharecast import columns as C
 from sharecast.operators.evaluation import confusion_counts, weighted_class_metrics
-from sharecast.operators.features import fit_features
-from sharecast.operators.models import MAJORITY, ModelConfig, bins_for, classifier, regressor
+from sharecast.operators.features import fit_features, with_selection
+from sharecast.operators.models import GLM, LINEAR, MAJORITY, ModelConfig, bins_for, classifier, regressor
 from sharecast.operators.split import with_seeded_split
 from sharecast.plans import inputs as I
 from sharecast.plans.classification import LABEL, fit_label_index
-from sharecast.plans.regression import holdout_metrics
+from sharecast.plans.regression import fit_regression, holdout_metrics
 from sharecast.plans.tiers import with_tier
 from sharecast.session import fresh_dir
-from sharecast.sources.tables import collect_config, read_table
+from sharecast.sources.tables import config_rows, read_table
 
 REGRESSION_METRICS = ["rmse", "r2"]
 BASELINE_METRICS = ["accuracy", "f1"]
@@ -55,7 +55,7 @@ class Run:
 
 
 def load_runs(spark: SparkSession, base_dir: str) -> list[Run]:
-    rows = collect_config(read_table(spark, base_dir, I.RUNS))
+    rows = config_rows(read_table(spark, base_dir, I.RUNS))
     runs = [Run(**{f: r[f] for f in Run.__dataclass_fields__}) for r in rows]
     return sorted(runs, key=lambda r: (r.order, r.run_id))
 
@@ -69,30 +69,45 @@ class Grid:
         self.tiers = I.tiers(spark, base_dir)
         rows = I.modelling_rows(spark, base_dir, seed=I.SPLIT_SEED if keyed else None)
         self.rows = with_tier(rows, self.tiers, id_col=None)
-        self._groups: dict = {}
-        self._persisted: list[DataFrame] = []
+        self._fitted: dict = {}
 
     def split(self, seed: int) -> DataFrame:
         if self.keyed:
             return self.rows
         return with_seeded_split(self.rows, seed, cols=C.CLEAN_COLUMNS)
 
+    def _group(self, run: Run) -> tuple:
+        return (None if self.keyed else run.split_seed, run.layout)
+
     def features(self, run: Run):
-        """Fitted stages and transformed rows for the run's (split, layout, selector) group."""
-        key = (None if self.keyed else run.split_seed, run.layout, run.use_selector)
-        if key not in self._groups:
+        """Fitted stages and transformed rows for the run's split and layout, with its selector on top."""
+        key = self._group(run)
+        if key not in self._fitted:
             rows = self.split(run.split_seed)
-            feats = fit_features(rows.where(F.col("is_train")), run.layout, run.use_selector)
-            transformed = feats.transform(rows).persist(StorageLevel.MEMORY_AND_DISK)
-            self._persisted.append(transformed)
-            self._groups[key] = (feats, transformed)
-        return self._groups[key]
+            feats = fit_features(rows.where(F.col("is_train")), run.layout)
+            needed = feats.transform(rows).select(C.KEY, C.CRAWLED_AT, C.TARGET, "tier_name", "is_train", feats.features_col)
+            self._fitted[key] = (feats, needed.persist(StorageLevel.MEMORY_AND_DISK))
+        feats, rows = self._fitted[key]
+        if not run.use_selector:
+            return feats, rows
+        selected = with_selection(feats, rows.where(F.col("is_train")))
+        return selected, selected.model.stages[-1].transform(rows)
+
+    def each(self, runs: list[Run]) -> Iterator[Run]:
+        """The runs, those of one split and layout together; rows are released after their last run."""
+        order = sorted(runs, key=lambda r: (str(self._group(r)), r.order, r.run_id))
+        try:
+            for i, run in enumerate(order):
+                yield run
+                if i + 1 == len(order) or self._group(order[i + 1]) != self._group(run):
+                    self.release()
+        finally:
+            self.release()
 
     def release(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
-        self._groups.clear()
+        for _, rows in self._fitted.values():
+            rows.unpersist()
+        self._fitted.clear()
 
     # Regression -----------------------------------------------------------------------------
 
@@ -148,10 +163,7 @@ def _regression_runs(spark: SparkSession, base_dir: str, selected: bool, run_ids
     runs = [r for r in load_runs(spark, base_dir) if r.task == "regression"]
     runs = [r for r in runs if (run_ids is not None and r.run_id in run_ids) or (run_ids is None and r.use_selector == selected)]
     grid = Grid(spark, base_dir)
-    try:
-        rows = [grid.regression_row(r) for r in runs]
-    finally:
-        grid.release()
+    rows = [grid.regression_row(r) for r in grid.each(runs)]
     schema = REGRESSION_SCHEMA + (", n_selected int" if with_selected else "")
     cols = [f.split()[0] for f in schema.split(", ")]
     return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema)
@@ -183,10 +195,7 @@ def tier_classification_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Majority baseline (test), logistic regression and forest (training) tier classification runs."""
     runs = [r for r in load_runs(spark, base_dir) if r.task == "classification"]
     grid = Grid(spark, base_dir)
-    try:
-        rows = [grid.classification_row(r) for r in runs]
-    finally:
-        grid.release()
+    rows = [grid.classification_row(r) for r in grid.each(runs)]
     cols = [f.split()[0] for f in CLASSIFICATION_SCHEMA.split(", ")]
     return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], CLASSIFICATION_SCHEMA)
 
@@ -195,17 +204,14 @@ def model_comparison_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every configured run end to end, as one long (run_id, split, metric, value) report; written and returned."""
     grid = Grid(spark, base_dir)
     out = []
-    try:
-        for run in load_runs(spark, base_dir):
-            if run.task == "regression":
-                row = grid.regression_row(run)
-                out += [(run.run_id, "test", m, row[m]) for m in REGRESSION_METRICS]
-            else:
-                row = grid.classification_row(run)
-                names = BASELINE_METRICS if run.model == MAJORITY else TRAINING_METRICS
-                out += [(run.run_id, row["split"], m, row[m]) for m in names]
-    finally:
-        grid.release()
+    for run in grid.each(load_runs(spark, base_dir)):
+        if run.task == "regression":
+            row = grid.regression_row(run)
+            out += [(run.run_id, "test", m, row[m]) for m in REGRESSION_METRICS]
+        else:
+            row = grid.classification_row(run)
+            names = BASELINE_METRICS if run.model == MAJORITY else TRAINING_METRICS
+            out += [(run.run_id, row["split"], m, row[m]) for m in names]
     report = spark.createDataFrame(out, "run_id string, split string, metric string, value double")
     path = fresh_dir(spark, "tables", "model_comparison")
     report.coalesce(1).write.parquet(path)
@@ -216,10 +222,7 @@ def shared_split_model_comparison(spark: SparkSession, base_dir: str) -> DataFra
     """The configured regressions compared fairly on one keyed train/test split."""
     runs = [r for r in load_runs(spark, base_dir) if r.task == "regression"]
     grid = Grid(spark, base_dir, keyed=True)
-    try:
-        rows = [grid.regression_row(r) for r in runs]
-    finally:
-        grid.release()
+    rows = [grid.regression_row(r) for r in grid.each(runs)]
     return spark.createDataFrame(
         [(r["run_id"], r["n_train"], r["n_test"], r["rmse"], r["r2"]) for r in rows],
         "run_id string, n_train bigint, n_test bigint, rmse double, r2 double",
@@ -231,16 +234,24 @@ def test_set_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     runs = [r for r in load_runs(spark, base_dir) if r.task == "regression"]
     grid = Grid(spark, base_dir, keyed=True)
     path = fresh_dir(spark, "tables", "test_set_predictions")
-    try:
-        for run in runs:
-            scored, _ = grid.regression_scored(run)
-            (
-                scored.where(~F.col("is_train"))
-                .select(F.lit(run.run_id).alias("run_id"), C.KEY, C.CRAWLED_AT, C.TARGET, "prediction")
-                .write.mode("append")
-                .partitionBy("run_id")
-                .parquet(path)
-            )
-    finally:
-        grid.release()
+    for run in grid.each(runs):
+        scored, _ = grid.regression_scored(run)
+        (
+            scored.where(~F.col("is_train"))
+            .select(F.lit(run.run_id).alias("run_id"), C.KEY, C.CRAWLED_AT, C.TARGET, "prediction")
+            .write.mode("append")
+            .partitionBy("run_id")
+            .parquet(path)
+        )
     return spark.read.parquet(path).select("run_id", C.KEY, C.CRAWLED_AT, C.TARGET, "prediction")
+
+
+def selected_linear_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Intercept and coefficients of the configured unpenalized linear models after feature selection."""
+    runs = [r for r in load_runs(spark, base_dir) if r.task == "regression" and r.use_selector and _is_plain(r) and r.model in (LINEAR, GLM)]
+    terms = []
+    for run in runs:
+        rows = I.modelling_rows(spark, base_dir, seed=run.split_seed)
+        fitted = fit_regression(rows, run.config, run.layout, select=True, seed=run.split_seed)
+        terms += [(run.run_id, *t) for t in fitted.coefficients()]
+    return spark.createDataFrame(terms, "run_id string, term string, coefficient double")

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from sharecast import columns as C
@@ -60,16 +57,6 @@ def modelling_rows(spark: SparkSession, base_dir: str, require_target: bool = Tr
     return materialize(rows, "modelling_rows")
 
 
-@contextmanager
-def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
-    """Keep a frame that several fits read, spilling to disk when memory is short; release after."""
-    df.persist(level)
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write a frame to a fresh folder under the checkpoint root and read it back.
 

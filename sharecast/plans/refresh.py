@@ -24,7 +24,7 @@ from sharecast.plans import inputs as I
 from sharecast.plans.experiments import load_runs
 from sharecast.plans.regression import fit_regression
 from sharecast.sources import feed
-from sharecast.sources.tables import collect_config, read_table
+from sharecast.sources.tables import config_rows, read_table
 
 WINDOW = "quarter"
 SCHEMA = (
@@ -58,7 +58,7 @@ def incremental_model_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     cols = C.FEATURES + [C.TARGET, "is_train"]
     base = I.modelling_rows(spark, base_dir).select(*cols)
     arrivals = I.materialize(feed_articles(spark, base_dir).select(*cols, "window_start"), "feed_articles")
-    windows = [r["window_start"] for r in collect_config(arrivals.select("window_start").distinct().orderBy("window_start"))]
+    windows = [r["window_start"] for r in config_rows(arrivals.select("window_start").distinct().orderBy("window_start"))]
 
     served = fit_regression(base, cfg, DUMMY)
     version = 0

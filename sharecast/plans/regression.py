@@ -39,12 +39,13 @@ class FittedRegression:
     def score(self, df: DataFrame) -> DataFrame:
         return self.model.transform(self.features.transform(df))
 
+    def coefficients(self) -> list[tuple[str, float]]:
+        """The intercept, then one entry per feature slot used."""
+        values = [float(x) for x in self.model.coefficients]
+        return [("intercept", float(self.model.intercept)), *zip(self.features.slot_names, values)]
+
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
-        """(term, coefficient): the intercept, then one row per feature slot used."""
-        names = self.features.slot_names
-        coefs = [float(x) for x in self.model.coefficients]
-        rows = [("intercept", float(self.model.intercept))] + list(zip(names, coefs))
-        return spark.createDataFrame(rows, "term string, coefficient double")
+        return spark.createDataFrame(self.coefficients(), "term string, coefficient double")
 
 
 def fit_regression(rows: DataFrame, cfg: ModelConfig, layout: str, select: bool = False, seed: int = 1) -> FittedRegression:

@@ -163,6 +163,28 @@ def seeded_random_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return parts.join(counts, "is_train", "left").select("part", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
+def split_reproducibility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the seeded random split puts the same rows in each part after they are repartitioned."""
+    rows = I.cleaned(spark, base_dir)
+    moved = rows.repartition(2 * rows.rdd.getNumPartitions() + 1)
+
+    def parts(df: DataFrame, after: bool) -> DataFrame:
+        # Two 64-bit hashes stand for a row: the rows are distinct and too wide to shuffle whole.
+        names = [F.xxhash64(*C.CLEAN_COLUMNS).alias("a"), F.xxhash64(F.lit(1), *C.CLEAN_COLUMNS).alias("b")]
+        split = with_seeded_split(df, seed=I.SPLIT_SEED)
+        part = F.when(F.col("is_train"), "train").otherwise("test")
+        return split.select(*names, F.when(F.lit(not after), part).alias("before"), F.when(F.lit(after), part).alias("after"))
+
+    both = parts(rows, False).unionByName(parts(moved, True)).groupBy("a", "b").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    count = lambda part: F.struct(
+        F.lit(part).alias("part"),
+        F.count_if(F.col("before") == part).alias("n_before"),
+        F.count_if(F.col("after") == part).alias("n_after"),
+        F.count_if((F.col("before") == part) & (F.col("after") == part)).alias("n_same"),
+    )
+    return both.agg(F.array(count("train"), count("test")).alias("parts")).select(F.explode("parts").alias("p")).select("p.*")
+
+
 # Reference SQL (DuckDB) stating what the jobs above return; the tests compare the two.
 _TIERED = f"""WITH {CLEANED_CTE},
 tiered AS (

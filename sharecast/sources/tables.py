@@ -6,11 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Small configuration tables whose rows are read on the driver to build expressions.
-# Their size is checked before they are collected.
-CONFIG_ROW_LIMIT = 10_000
-
-
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
@@ -20,9 +15,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def collect_config(df: DataFrame, limit: int = CONFIG_ROW_LIMIT) -> list:
-    """Collect a small configuration table, refusing one that is not small."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"configuration table has more than {limit} rows; refusing to collect it")
-    return rows
+def config_rows(df: DataFrame) -> list:
+    """The rows of a configuration table, which become column expressions or runs."""
+    return list(df.toLocalIterator())

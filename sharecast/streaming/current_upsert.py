@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sharecast.operators.current import CurrentArticles, crawl_state
-from sharecast.streaming.sinks import run_available
+from sharecast.streaming.sinks import batch_name, run_available
 
 
 def run_current_upsert(spark: SparkSession, landing_dir: str, schema, table_dir: str, checkpoint_dir: str,
@@ -19,7 +19,7 @@ def run_current_upsert(spark: SparkSession, landing_dir: str, schema, table_dir:
     current = CurrentArticles(spark, table_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current.merge(crawl_state(batch), f"stream-{batch_id}")
+        current.merge(crawl_state(batch), batch_name(checkpoint_dir, batch_id))
 
     writer = (
         spark.readStream.schema(schema)

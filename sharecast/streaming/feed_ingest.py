@@ -11,9 +11,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sharecast.sources import feed
-from sharecast.streaming.sinks import read_batches, run_available, write_batch
+from sharecast.streaming.sinks import batch_name, read_batches, run_available, write_batch
 
 ARTICLES = "articles"
 QUARANTINE = "quarantine"
@@ -30,7 +31,7 @@ def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
     )
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+def ingest_batch(batch: DataFrame, batch_id: str, out_dir: str) -> None:
     classified = batch.transform(feed.classify_lines).persist()
     try:
         write_batch(feed.loaded_rows(classified), os.path.join(out_dir, ARTICLES), batch_id)
@@ -45,7 +46,7 @@ def run_feed_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpo
     """Process every file that has landed and not been processed yet; resumable from the checkpoint."""
     writer = (
         feed_stream(spark, landing_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, out_dir))
+        .writeStream.foreachBatch(lambda df, batch_id: ingest_batch(df, batch_name(checkpoint_dir, batch_id), out_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
     run_available(writer)
@@ -60,4 +61,7 @@ def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def file_quality(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, os.path.join(out_dir, QUALITY), feed.QUALITY_SCHEMA)
+    """Load counts per file, over all batches that held lines of it."""
+    counts = read_batches(spark, os.path.join(out_dir, QUALITY), feed.QUALITY_SCHEMA)
+    sums = [F.sum(c).cast("bigint").alias(c) for c in counts.columns if c.startswith("n_")]
+    return counts.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"), *sums)

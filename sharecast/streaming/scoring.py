@@ -17,7 +17,7 @@ from sharecast import columns as C
 from sharecast.operators.cleaning import cast_to_int, complete_rows
 from sharecast.sources import feed
 from sharecast.streaming.feed_ingest import feed_stream
-from sharecast.streaming.sinks import read_batches, run_available, write_batch
+from sharecast.streaming.sinks import batch_name, read_batches, run_available, write_batch
 
 SCORES = "scores"
 SCORES_SCHEMA = "file_name string, line_no int, url string, prediction double"
@@ -43,7 +43,7 @@ def run_scoring(spark: SparkSession, model_path: str, landing_dir: str, out_dir:
         loaded = feed.loaded_rows(feed.classify_lines(batch)).persist()
         try:
             scored = model.transform(scorable_loaded(loaded))
-            write_batch(scored.select("file_name", "line_no", C.URL, "prediction"), os.path.join(out_dir, SCORES), batch_id)
+            write_batch(scored.select("file_name", "line_no", C.URL, "prediction"), os.path.join(out_dir, SCORES), batch_name(checkpoint_dir, batch_id))
         finally:
             loaded.unpersist()
 

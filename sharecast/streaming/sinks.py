@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
 
 
+def batch_name(checkpoint_dir: str, batch_id: int) -> str:
+    """A name for one micro-batch that no other stream shares.
+
+    Batch numbers start at 0 with every checkpoint, so the checkpoint folder is part of the name:
+    a replayed batch replaces its own output, and never that of another stream.
+    """
+    return f"{hashlib.md5(checkpoint_dir.rstrip('/').encode()).hexdigest()}-{batch_id}"
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int | str) -> None:
     """Write ``df`` as the partition of one batch, replacing that partition if it exists."""
     (

@@ -126,3 +126,19 @@ def test_feed_merge_is_idempotent(spark, base):
 def test_model_refresh_rows(spark, base):
     rows = refresh.incremental_model_refresh(spark, base).collect()
     assert rows and all(r.served_version <= r.step for r in rows)
+
+
+def test_popularity_totals_add_up(spark, sf0001):
+    rows = {(r.data_channel, r.weekday): r for r in articles.popularity_by_channel_weekday(spark, sf0001).collect()}
+    pairs = [r for (channel, day), r in rows.items() if "all" not in (channel, day)]
+    total = rows["all", "all"]
+    assert total.n_articles == sum(r.n_articles for r in pairs)
+    assert total.mean_shares == pytest.approx(sum(r.n_articles * r.mean_shares for r in pairs) / total.n_articles)
+    for day in {r.weekday for r in pairs}:
+        assert rows["all", day].n_articles == sum(r.n_articles for r in pairs if r.weekday == day)
+
+
+def test_seeded_split_survives_repartitioning(spark, sf0001):
+    rows = tiers.split_reproducibility(spark, sf0001).collect()
+    assert {r.part for r in rows} == {"train", "test"}
+    assert all(r.n_same == r.n_before == r.n_after > 0 for r in rows)
