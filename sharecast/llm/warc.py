@@ -4,9 +4,10 @@ A capture is three records: the HTTP request, the response (or a revisit that po
 earlier response with the same payload) and metadata. Request and metadata name their capture in
 ``WARC-Concurrent-To``, and reading joins them again into one nested row per capture.
 
-Archives are plain text to Spark's own reader and writer: a record ends with an empty line and the
-next one starts with the version line, which together serve as the record separator. Large
-archives are thus split over tasks, and any store that Spark can reach will do.
+Archives are plain text to Spark's own reader and writer, with the version line that starts every
+record as the separator. So any store that Spark can reach will do. (The empty lines that end a
+record are no good as a separator: records may end in line breaks of their own, and the reader can
+miss a separator whose start repeats across its buffers.)
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def _http_response(payload: Column) -> Column:
     """The payload behind HTTP headers; in base64 if it holds a record separator itself."""
     head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     coded = F.concat(F.lit(f"{head}{BASE64_HEADER}{END}"), F.base64(payload.cast("binary")))
-    return F.when(F.contains(payload, F.lit(END + VERSION)), coded).otherwise(F.concat(F.lit(head + "\r\n"), payload))
+    return F.when(F.contains(payload, F.lit(VERSION)), coded).otherwise(F.concat(F.lit(head + "\r\n"), payload))
 
 
 def write_archive(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", payload: str = "html") -> None:
@@ -107,11 +108,10 @@ def write_archive(pages: DataFrame, path: str, key: str = "page_id", url: str =
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """All records of the archives under ``path``: common headers and the block."""
-    raw = spark.read.option("lineSep", END + VERSION).text(path)
-    record = raw.select(F.regexp_replace("value", r"\AWARC/1\.1\r\n", "").alias("record")).where("record != ''")
+    record = spark.read.option("lineSep", VERSION).text(path).select(F.col("value").alias("record")).where("record != ''")
     parts = record.select(F.substring_index("record", END, 1).alias("head"), "record")
     header = lambda name: F.nullif(F.regexp_extract("head", rf"(?im)^{name}:[ \t]*(.*?)[ \t]*$", 1), F.lit(""))
-    # Cut by length: the last record of a file still has its closing empty line.
+    # Cut by length: what follows are the closing empty lines.
     block = F.expr(r"substring(cast(record as binary), octet_length(head) + 5, length)").cast("string")
     return parts.withColumn("length", header("Content-Length").cast("int")).select(
         header("WARC-Type").alias("type"), header("WARC-Record-ID").alias("record_id"),
