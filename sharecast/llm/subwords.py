@@ -10,6 +10,7 @@ if not, which leaves exactly the path that the merges produce.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -24,8 +25,9 @@ from sharecast.sources.tables import read_table
 
 BLANK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-# Encoded words that a task remembers before it starts afresh.
-REMEMBERED = 200_000
+# Encoded words and pairs of pieces that a task remembers before it starts afresh.
+REMEMBERED = 500_000
+FALLBACK_WEIGHT = 100.0
 
 
 @dataclass
@@ -38,55 +40,85 @@ class SubwordTransducer:
     blank_first: bool
     words: dict[str, list[int]] = field(default_factory=dict)
     pairs: dict[tuple[str, str], bool] = field(default_factory=dict)
+    histories: dict[str, list[tuple[float, str, str]]] = field(default_factory=dict)
 
     def __post_init__(self):
         self.longest = max(map(len, self.pieces))
         # If no piece has a blank behind other characters, no path crosses there: words are separate.
         apart = not any(BLANK in p.lstrip(BLANK) for p in self.pieces)
         self.split = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+" if apart else r"(?s).+")
-        self.byte_of = {f"{i}": b for b, i in enumerate(self.bytes_)}
+        self.surfaces = [name.replace(BLANK, " ").encode() for name in self.names]
+        for byte, i in enumerate(self.bytes_):
+            self.surfaces[i] = bytes([byte])
 
     def __getstate__(self):
-        return self.__dict__ | {"words": {}, "pairs": {}}
-
-    def _merged(self, text: str) -> list[str]:
-        """Byte-pair merging of a short text: the best-scored pair first, the leftmost of equals."""
-        parts = list(text)
-        while True:
-            best = max(((self.scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores), default=None)
-            if not best:
-                return parts
-            i = -best[1]
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        return self.__dict__ | {"words": {}, "pairs": {}, "histories": {}}
 
-    def _stays(self, left: str, right: str) -> bool:
-        known = self.pairs.get((left, right))
+    def _history(self, piece: str) -> list[tuple[float, str, str]]:
+        """How merging builds a piece: the next merge's score with the first and last part before it.
+
+        The best-scored pair merges first, the leftmost of equals; minus infinity ends the list.
+        """
+        known = self.histories.get(piece)
         if known is None:
-            if len(self.pairs) > REMEMBERED:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self._merged(left + right) == ([left, right] if left else [right])
+            parts, known = list(piece), []
+            while True:
+                scores = [self.scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
+                best = max(scores, default=-math.inf)
+                known.append((best, parts[0], parts[-1]))
+                if best == -math.inf:
+                    break
+                i = scores.index(best)
+                parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            self.histories[piece] = known
         return known
 
+    def _stays(self, left: str, right: str) -> bool:
+        """Whether merging leaves two neighbouring pieces as they are.
+
+        Both are built side by side, in the order of the scores; the pair falls if the parts that
+        meet at the border are ever the best pair to merge.
+        """
+        if len(self.pairs) > REMEMBERED:
+            self.pairs.clear()
+        b = self._history(right)
+        stays = b[-1][1] == right  # else merging never makes this piece
+        if stays and left in self.scores:  # a character without a piece never merges
+            a, i, j = self._history(left), 0, 0
+            while True:
+                across = self.scores.get(a[i][2] + b[j][1], -math.inf)
+                if across > a[i][0] and across >= b[j][0]:
+                    stays = False
+                    break
+                if a[i][0] == b[j][0] == -math.inf:
+                    break
+                if a[i][0] >= b[j][0]:
+                    i += 1
+                else:
+                    j += 1
+        self.pairs[left, right] = stays
+        return stays
+
     def _shortest_path(self, word: str) -> list[int]:
         """Ids on the best path; ``best[j]`` is (weight, last piece) of the path to character j."""
+        scores, pairs = self.scores, self.pairs
         best: list[tuple[float, str] | None] = [(0.0, "")] + [None] * len(word)
         for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
+            for start in range(end - 1, max(-1, end - self.longest - 1), -1):
                 piece = word[start:end]
-                score = self.scores.get(piece)
-                if score is None or best[start] is None:
+                if piece not in scores or best[start] is None:
                     continue
                 weight, last = best[start]
                 if self.merges:
-                    if not (self._stays("", piece) and (last not in self.scores or self._stays(last, piece))):
-                        continue
-                else:
-                    weight -= score
-                if best[end] is None or weight < best[end][0]:
-                    best[end] = (weight, piece)
+                    stays = pairs.get((last, piece))
+                    if stays if stays is not None else self._stays(last, piece):
+                        best[end] = (weight, piece)
+                        break  # merging has one result, so there is one path of finite weight
+                elif best[end] is None or weight - scores[piece] < best[end][0]:
+                    best[end] = (weight - scores[piece], piece)
             char = word[end - 1]
-            if char not in self.scores and best[end - 1] is not None and best[end] is None:
-                best[end] = (best[end - 1][0] + 100.0 * (not self.merges), char)
+            if best[end] is None and char not in scores and best[end - 1] is not None:
+                best[end] = (best[end - 1][0] + FALLBACK_WEIGHT, char)
         ids: list[int] = []
         end = len(word)
         while end:
@@ -110,9 +142,7 @@ class SubwordTransducer:
         return ids
 
     def decode(self, ids: list[int]) -> str:
-        low, high = self.bytes_[0], self.bytes_[-1]
-        raw = b"".join(bytes([i - low]) if low <= i <= high else self.names[i].encode() for i in ids)
-        text = raw.decode("utf-8", "replace").replace(BLANK, " ")
+        text = b"".join(map(self.surfaces.__getitem__, ids)).decode("utf-8", "replace")
         return text[1:] if self.blank_first else text
 
 
