@@ -8,7 +8,8 @@ pair is confirmed on the full shingle sets.
 
 A star leaves pairs between its leaves untested. They only matter while a bucket still holds
 documents of several groups, so stars are repeated around more and more of the documents outside
-the bucket's largest group, until no bucket has an untested pair across groups.
+the bucket's largest group, until no bucket has an untested pair across groups. Parity bits of the
+sets rule out most pairs that are not similar before they are made.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sharecast.llm.storage import written
@@ -27,6 +28,8 @@ from sharecast.sources.tables import read_table
 # 48 bands of 8 values find a pair at similarity 0.8 with probability 0.9998, at 0.3 with 0.003.
 BANDS, BAND_ROWS = 48, 8
 BINS = BANDS * BAND_ROWS
+# 64-bit words of a set's parity bits.
+PARITY_WORDS = 8
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -65,23 +68,45 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return mix(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """For each of 512 hash classes, whether the set has an odd number of shingles in it, as 64-bit words.
+
+    Two sets differ in at least as many shingles as their bits differ.
+    """
+    odd = np.bincount((shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def may_be_similar(percent: int) -> Column:
+    """Whether sets of n and centre_n shingles can still be ``percent`` similar, given their parity bits.
+
+    With T shingles in both and S of them not shared, similarity is (T - S) / (T + S). The bits and the
+    sizes each give a least S, so no similar pair is refused.
+    """
+    unlike = sum(F.bit_count(F.col(f"parity{i}").bitwiseXOR(F.col(f"centre_parity{i}"))) for i in range(PARITY_WORDS))
+    least = F.greatest(unlike.cast("bigint"), F.abs(F.col("n") - F.col("centre_n")))
+    return (100 + percent) * least <= (100 - percent) * (F.col("n") + F.col("centre_n"))
+
+
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
-    """(id, n, set_key, bands) per row; the key names the whole set."""
+    """(id, n, set_key, bands, parity) per row; the key names the whole set."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
-            sizes, keys, bands = [], [], []
+            sizes, keys, bands, parity = [], [], [], []
             for shingles in shingle_sets(batch.column("text"), words):
                 sizes.append(len(shingles))
                 both = (mix(shingles).sum(dtype=np.uint64), mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
                 keys.append(f"{len(shingles):x}.{int(both[0]):x}.{int(both[1]):x}")
                 bands.append(band_keys(shingles) if len(shingles) else np.zeros(0, np.int64))
+                parity.append(parity_bits(shingles))
+            lists = [pa.array(x, pa.list_(pa.int64())) for x in (bands, parity)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys), pa.array(bands, pa.list_(pa.int64()))],
-                names=["id", "n", "set_key", "bands"],
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys), *lists],
+                names=["id", "n", "set_key", "bands", "parity"],
             )
 
-    return docs.mapInArrow(sketch, "id bigint, n bigint, set_key string, bands array<bigint>")
+    return docs.mapInArrow(sketch, "id bigint, n bigint, set_key string, bands array<bigint>, parity array<bigint>")
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -138,6 +163,8 @@ def find_near_duplicates(
     shared = placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("centre")).where("size > 1").drop("size")
     buckets = written(placed.join(shared, "bucket"), "buckets")
     candidates = buckets.select("id").distinct()
+    marks = ["n", *(f"parity{i}" for i in range(PARITY_WORDS))]
+    marked = nodes.select("id", "n", *(F.col("parity")[i].alias(f"parity{i}") for i in range(PARITY_WORDS)))
     sets = written(_sets(docs.join(candidates, "id", "left_semi").dropDuplicates(["id"]), shingle_words), "shingle_sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -163,8 +190,10 @@ def find_near_duplicates(
         centres = written(centres.select("bucket", F.col("id").alias("centre"), F.col("group").alias("centre_group")), "centres")
         if centres.isEmpty():
             break
-        rows = written(grouped.join(centres.select("bucket").distinct(), "bucket", "left_semi"), "open_buckets")
-        pairs = rows.join(centres, "bucket").where("group != centre_group")
+        still_open = grouped.join(centres.select("bucket").distinct(), "bucket", "left_semi")
+        rows = written(still_open.join(marked, "id"), "open_buckets")
+        around = centres.join(rows.select("bucket", F.col("id").alias("centre"), *(F.col(m).alias(f"centre_{m}") for m in marks)), ["bucket", "centre"])
+        pairs = rows.join(around, "bucket").where((F.col("group") != F.col("centre_group")) & may_be_similar(percent))
         pairs = pairs.select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")).distinct()
         found = confirmed(pairs).unionByName(groups.select(F.col("id").alias("a"), F.col("group").alias("b")))
         groups = connected_groups(found)
