@@ -179,12 +179,14 @@ def find_near_duplicates(
     # First one pair per document, to the smallest centre it meets: this already ties most copies.
     pairs = buckets.where("id != centre").groupBy(F.col("id").alias("a")).agg(F.min("centre").alias("b"))
     groups = connected_groups(confirmed(pairs))
-    rows, stars = buckets.select("bucket", "id"), 4
+    rows, done, stars = buckets.select("bucket", "id"), None, 4
     while True:
         grouped = rows.join(groups, "id", "left").select("bucket", "id", F.coalesce("group", "id").alias("group"))
         sizes = grouped.groupBy("bucket", "group").agg(F.count("*").alias("size"))
         largest = sizes.groupBy("bucket").agg(F.max(F.struct("size", "group")).alias("largest"), F.count("*").alias("parts"))
         outside = grouped.join(largest.where("parts > 1"), "bucket").where("group != largest.group")
+        if done is not None:
+            outside = outside.join(done, ["bucket", "id"], "left_anti")
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy("id"))
         centres = outside.withColumn("rank", rank).where(F.col("rank") <= stars)
         centres = written(centres.select("bucket", F.col("id").alias("centre"), F.col("group").alias("centre_group")), "centres")
@@ -197,8 +199,10 @@ def find_near_duplicates(
         pairs = pairs.select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")).distinct()
         found = confirmed(pairs).unionByName(groups.select(F.col("id").alias("a"), F.col("group").alias("b")))
         groups = connected_groups(found)
-        done = centres.select("bucket", F.col("centre").alias("id"))
-        rows, stars = rows.select("bucket", "id").join(done, ["bucket", "id"], "left_anti"), 4 * stars
+        compared = centres.select("bucket", F.col("centre").alias("id"))
+        done = compared if done is None else done.unionByName(compared)
+        # The first stars tie most of what is similar; what is left is mostly ruled out by its parity bits.
+        rows, stars = rows.select("bucket", "id"), 16 * stars
 
     members = sketches.select("id", "n", "set_key").distinct().join(firsts, "set_key", "left")
     named = members.join(groups.withColumnRenamed("id", "node"), "node", "left")
