@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+VALUE_BLOCKS = 200
+
 
 def _unpivot_structs(wide: DataFrame, structs: list[Column]) -> DataFrame:
     return wide.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
@@ -104,20 +106,33 @@ def numeric_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def exact_percentiles(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """(*by, p, value): the smallest value with at least p*n values <= it (position ceil(p*n)).
 
-    Values are first reduced to (value, count) pairs with a partial aggregate, so the ordered
-    running count only sees distinct values, not rows. Null values are ignored; a group with no
-    value gives null percentiles.
+    Values are first reduced to (value, count) pairs, then cut into blocks of neighbouring values.
+    Block totals say which block holds each percentile, and only a block's own values are put in
+    order, so no task sorts them all. Null values are ignored; a group with no value gives null
+    percentiles.
     """
     by = list(by)
     v = F.col(col).cast("double")
     counts = df.where(v.isNotNull()).groupBy(*by, v.alias("value")).agg(F.count(F.lit(1)).alias("cnt"))
-    running = counts.withColumn(
-        "cum", F.sum("cnt").over(Window.partitionBy(*by).orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn("n", F.sum("cnt").over(Window.partitionBy(*by)))
-    ps = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
+    # One row of edges; they only balance the blocks, so approximate ones do.
+    edges = counts.agg(F.percentile_approx("value", [i / VALUE_BLOCKS for i in range(1, VALUE_BLOCKS)]).alias("edges"))
+    blocked = counts.crossJoin(edges).select(
+        *by, "value", "cnt", F.size(F.filter("edges", lambda edge: edge <= F.col("value"))).alias("block")
+    )
+    totals = blocked.groupBy(*by, "block").agg(F.sum("cnt").alias("held"))
+    up_to = F.sum("held").over(Window.partitionBy(*by).orderBy("block"))
+    totals = totals.withColumns({"up_to": up_to, "n": F.sum("held").over(Window.partitionBy(*by))})
+    wanted = totals.select(
+        *[F.col(c).alias(f"wanted_{c}") for c in [*by, "block"]], "up_to", "n", (F.col("up_to") - F.col("held")).alias("before"),
+        F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"),
+    ).withColumn("position", F.greatest(F.lit(1), F.ceil(F.col("p") * F.col("n") - F.lit(1e-9))))
+    wanted = wanted.where("before < position and position <= up_to")
+    in_block = Window.partitionBy(*by, "block").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    same = [F.col(c).eqNullSafe(F.col(f"wanted_{c}")) for c in [*by, "block"]]
     picked = (
-        running.select(*by, "value", "cum", "n", ps)
-        .where(F.col("cum") >= F.ceil(F.col("p") * F.col("n") - F.lit(1e-9)))
+        blocked.withColumn("cum", F.sum("cnt").over(in_block))
+        .join(wanted, same)
+        .where(F.col("before") + F.col("cum") >= F.col("position"))
         .groupBy(*by, "p")
         .agg(F.min("value").alias("value"))
     )

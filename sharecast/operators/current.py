@@ -75,6 +75,15 @@ class CurrentArticles:
             .parquet(self.path)
         )
 
+    def compacted(self, path: str) -> CurrentArticles:
+        """The same table in a new folder, with one state per url instead of one per url and batch.
+
+        Batches merged so far become one and can no longer be replaced in the new table.
+        """
+        compact = CurrentArticles(self.spark, path)
+        compact.merge(self.read(), "compacted")
+        return compact
+
     def states(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 

@@ -39,10 +39,17 @@ def numeric_assembler(out: str = "numeric_features") -> VectorAssembler:
     return VectorAssembler(inputCols=C.NUMERIC_FEATURES, outputCol=out, handleInvalid="keep")
 
 
-def feature_stages(layout: str) -> list:
+def layout_slots(layout: str, drop_last: bool = False) -> list[str]:
+    """Slot names of a layout; ``drop_last`` leaves out the last flag of each dummy group."""
+    dropped = {C.CHANNEL_FLAGS[-1], C.WEEKDAY_FLAGS[-1]} if drop_last else set()
+    return [slot for slot in LAYOUT_SLOTS[layout] if slot not in dropped]
+
+
+def feature_stages(layout: str, drop_last: bool = False) -> list:
     """Unfitted stages that build one layout from a cleaned, decoded table.
 
-    dummy:   23 standardized numerics, then the 13 raw flags (36 slots).
+    dummy:   23 standardized numerics, then the 13 raw flags (36 slots). With ``drop_last``, the
+             last channel and weekday are the level that the other flags' coefficients compare with.
     indexed: 23 standardized numerics, then the channel and weekday indexes (25 slots).
     """
     stages: list = [
@@ -50,7 +57,7 @@ def feature_stages(layout: str) -> list:
         StandardScaler(inputCol="numeric_features", outputCol="scaled_numeric", withMean=True, withStd=True),
     ]
     if layout == DUMMY:
-        stages.append(VectorAssembler(inputCols=["scaled_numeric"] + C.FLAGS, outputCol=LAYOUT_COLUMN[DUMMY]))
+        stages.append(VectorAssembler(inputCols=["scaled_numeric"] + [f for f in layout_slots(layout, drop_last) if f in C.FLAGS], outputCol=LAYOUT_COLUMN[DUMMY]))
     elif layout == INDEXED:
         stages.append(
             StringIndexer(
@@ -78,6 +85,7 @@ class FittedFeatures:
     model: PipelineModel
     layout: str
     select: bool
+    drop_last: bool = False
 
     @property
     def features_col(self) -> str:
@@ -85,7 +93,7 @@ class FittedFeatures:
 
     @property
     def slot_names(self) -> list[str]:
-        names = LAYOUT_SLOTS[self.layout]
+        names = layout_slots(self.layout, self.drop_last)
         if not self.select:
             return list(names)
         return [names[i] for i in self.selected_slots]
@@ -93,7 +101,7 @@ class FittedFeatures:
     @property
     def selected_slots(self) -> list[int]:
         if not self.select:
-            return list(range(len(LAYOUT_SLOTS[self.layout])))
+            return list(range(len(layout_slots(self.layout, self.drop_last))))
         return sorted(int(i) for i in self.model.stages[-1].selectedFeatures)
 
     def category_levels(self) -> int:
@@ -111,9 +119,10 @@ class EmptySelectionError(ValueError):
     """The F-test kept no feature, so no model can be fitted on the selection."""
 
 
-def fit_features(train: DataFrame, layout: str, select: bool = False, selection_target: str = C.TARGET) -> FittedFeatures:
+def fit_features(train: DataFrame, layout: str, select: bool = False, selection_target: str = C.TARGET,
+                 drop_last: bool = False) -> FittedFeatures:
     """Fit the layout's stages on training rows. An empty F-test selection is an error."""
-    fitted = FittedFeatures(Pipeline(stages=feature_stages(layout)).fit(train), layout, False)
+    fitted = FittedFeatures(Pipeline(stages=feature_stages(layout, drop_last)).fit(train), layout, False, drop_last)
     return with_selection(fitted, fitted.transform(train), selection_target) if select else fitted
 
 
@@ -125,7 +134,7 @@ def with_selection(fitted: FittedFeatures, train: DataFrame, target: str = C.TAR
     selector = UnivariateFeatureSelector(
         featuresCol=fitted.features_col, outputCol=SELECTED, labelCol=target, selectionMode="fpr"
     ).setFeatureType("continuous").setLabelType("continuous").setSelectionThreshold(alpha)
-    selected = FittedFeatures(PipelineModel(fitted.model.stages + [selector.fit(train)]), fitted.layout, True)
+    selected = FittedFeatures(PipelineModel(fitted.model.stages + [selector.fit(train)]), fitted.layout, True, fitted.drop_last)
     if not selected.selected_slots:
         raise EmptySelectionError(f"the F-test kept no slot of the {fitted.layout} layout")
     return selected

@@ -11,6 +11,7 @@ from sharecast.functions.categories import count_set, decode_one_hot
 from sharecast.functions.expressions import trimmed, truncate_to_int, utc_weekday_index
 from sharecast.operators import audits
 from sharecast.operators.cleaning import cast_to_int, guarded_filter, project_columns
+from sharecast.operators.current import CurrentArticles, crawl_state
 from sharecast.operators.features import with_categories
 from sharecast.plans import inputs as I
 from sharecast.plans.sql_parts import CHANNEL_SQL, CLEANED_CTE, TYPED_RECORDS, WEEKDAY_SQL, truncate_sql
@@ -62,11 +63,21 @@ def weekday_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     return _decode(spark, base_dir, C.WEEKDAY_GROUP, "weekday")
 
 
-def article_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the cleaned modelling table and return it as written."""
-    path = fresh_dir(spark, "tables", "clean_articles")
-    I.cleaned(spark, base_dir).write.parquet(path)
-    return spark.read.parquet(path)
+def article_cleaning(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned modelling table and return it as written.
+
+    Beside ``articles`` lie the audits ``nulls`` and ``zeros`` of the typed records before filtering,
+    and ``shapes``, the row and column counts before and after.
+    """
+    out = out_dir or fresh_dir(spark, "tables", "clean_articles")
+    typed = I.typed_records(spark, base_dir)
+    audits.null_audit(typed).write.parquet(f"{out}/nulls")
+    audits.zero_audit(typed, C.ZERO_AUDIT_COLUMNS).write.parquet(f"{out}/zeros")
+    I.cleaned(spark, base_dir).write.parquet(f"{out}/articles")
+    cleaned = spark.read.parquet(f"{out}/articles")
+    shapes = [audits.table_shape(df).withColumn("stage", F.lit(stage)) for stage, df in (("raw", typed), ("clean", cleaned))]
+    shapes[0].unionByName(shapes[1]).write.parquet(f"{out}/shapes")
+    return cleaned
 
 
 def table_shape_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -237,12 +248,13 @@ def article_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     ).limit(20)
 
 
-def article_current_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge every crawl record into the current-article table (one row per trimmed url) and return it."""
-    from sharecast.operators.current import CurrentArticles, crawl_state
+def article_current_upsert(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge every crawl record into the current-article table (one row per trimmed url) and return it.
 
-    current = CurrentArticles(spark, fresh_dir(spark, "tables", "current_articles"))
-    current.merge(crawl_state(I.records(spark, base_dir)), batch_id="article_records")
+    The table in ``table_dir`` is merged into; without one, a new table is made.
+    """
+    current = CurrentArticles(spark, table_dir or fresh_dir(spark, "tables", "current_articles"))
+    current.merge(crawl_state(I.records(spark, base_dir)), I.RECORDS)
     return current.read().select("url", "article_id", "first_crawled_at", "last_crawled_at", "shares", "n_records")
 
 

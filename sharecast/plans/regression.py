@@ -161,7 +161,9 @@ def saved_model_rescoring(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = I.modelling_rows(spark, base_dir, require_target=False)
     fitted = fit_regression(rows, OLS, DUMMY)
     path = save_fitted_model(fitted, os.path.join(fresh_dir(spark, "models"), "holdout_linear"))
+    test_path = fresh_dir(spark, "tables", "test_rows")
+    rows.where(~F.col("is_train")).write.parquet(test_path)
     fresh = spark.newSession()
-    reloaded = PipelineModel.load(path)
-    test = fresh.read.parquet(*rows.inputFiles()).where(~F.col("is_train"))
+    reloaded = PipelineModel.read().session(fresh).load(path)
+    test = fresh.read.parquet(test_path)
     return reloaded.transform(test).select(C.KEY, C.CRAWLED_AT, "prediction")

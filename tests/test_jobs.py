@@ -8,7 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sharecast.operators.current import CurrentArticles
 from sharecast.plans import articles, classification, experiments, features, feed, refresh, regression, tiers
+from sharecast.session import fresh_dir
 
 
 @pytest.fixture(scope="module")
@@ -117,10 +119,30 @@ def test_feed_lines_are_each_accounted_for_once(spark, base):
     assert (loaded, bad) == (quality[0], quality[1])
 
 
-def test_feed_merge_is_idempotent(spark, base):
-    first = sorted(tuple(r) for r in feed.feed_article_merge(spark, base).collect())
-    again = sorted(tuple(r) for r in feed.feed_article_merge(spark, base).collect())
-    assert first == again
+def test_merging_again_into_the_same_table_changes_nothing(spark, sf001):
+    table = fresh_dir(spark, "current")
+    upserted = sorted(map(tuple, articles.article_current_upsert(spark, sf001, table).collect()))
+    first = sorted(map(tuple, feed.feed_article_merge(spark, sf001, table).collect()))
+    assert len(first) > len(upserted)
+    assert first == sorted(map(tuple, feed.feed_article_merge(spark, sf001, table).collect()))
+    current = CurrentArticles(spark, table)
+    compact = current.compacted(fresh_dir(spark, "current"))
+    assert compact.states().count() == len(first) and compact.read().exceptAll(current.read()).isEmpty()
+
+
+def test_cleaning_leaves_its_audits(spark, base):
+    out = fresh_dir(spark, "cleaning")
+    kept = articles.article_cleaning(spark, base, out).count()
+    shapes = {r.stage: r for r in spark.read.parquet(f"{out}/shapes").collect()}
+    assert shapes["clean"].n_rows == kept < shapes["raw"].n_rows
+    zeros = {r.column_name: r.n_zero for r in spark.read.parquet(f"{out}/zeros").collect()}
+    assert zeros["n_tokens_content"] > 0 and spark.read.parquet(f"{out}/nulls").count() == shapes["raw"].n_cols
+
+
+def test_preview_is_the_first_articles(spark, base):
+    rows = articles.article_preview(spark, base).collect()
+    ids = sorted(r.article_id for r in articles.article_cleaning(spark, base).select("article_id").collect())
+    assert [r.article_id for r in rows] == ids[:20]
 
 
 def test_model_refresh_rows(spark, base):

@@ -7,13 +7,14 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from sharecast import columns as C
 from sharecast.functions.categories import FlagGroup, Tier, decode_one_hot, tier_name
 from sharecast.functions.distributions import f_upper_tail
 from sharecast.functions.expressions import trimmed, truncate_to_int, utc_weekday_index
 from sharecast.operators import audits
 from sharecast.operators.cleaning import guarded_filter
 from sharecast.operators.evaluation import confusion_counts, regression_metrics, weighted_class_metrics
-from sharecast.operators.features import category_index_table, ftest_table, standardization_stats
+from sharecast.operators.features import DUMMY, category_index_table, fit_features, ftest_table, layout_arrays, standardization_stats
 from sharecast.operators.split import with_keyed_split, with_seeded_split
 
 TIERS = [
@@ -182,3 +183,27 @@ def test_csv_scan_round_trip_with_padded_names(spark, tmp_path):
     bad.write_text("a, a\n1, 2\n")
     with pytest.raises(ValueError):
         csv_scan(spark, str(bad), trim_names=True)
+
+
+def test_exact_percentiles_by_group_over_many_values(spark):
+    rows = [(g, float(i * i % 4001)) for g in ("a", None) for i in range(1500)] + [("b", 7.0), ("b", None)]
+    df = spark.createDataFrame(rows, "g string, y double")
+    got = {(r.g, r.p): r.value for r in audits.exact_percentiles(df, "y", [0.25, 0.5, 0.99], ["g"]).collect()}
+    expected = {("b", p): 7.0 for p in (0.25, 0.5, 0.99)}
+    values = sorted(v for g, v in rows if g == "a")
+    for g in ("a", None):
+        expected |= {(g, p): values[math.ceil(p * len(values)) - 1] for p in (0.25, 0.5, 0.99)}
+    assert got == expected
+
+
+@pytest.mark.parametrize("drop_last", [False, True])
+def test_dummy_layout_holds_scaled_numbers_then_flags(spark, drop_last):
+    numbers = [{c: float(i) for c in C.NUMERIC_FEATURES} for i in (1, 2, 3)]
+    flags = [{f: float(f in on) for f in C.FLAGS} for on in ([C.CHANNEL_FLAGS[-1]], [C.WEEKDAY_FLAGS[0]], [C.WEEKDAY_FLAGS[-1]])]
+    df = spark.createDataFrame([n | f for n, f in zip(numbers, flags)])
+    fitted = fit_features(df, DUMMY, drop_last=drop_last)
+    kept = [f for f in C.FLAGS if not drop_last or f not in (C.CHANNEL_FLAGS[-1], C.WEEKDAY_FLAGS[-1])]
+    assert fitted.slot_names[len(numbers[0]):] == kept
+    vectors = layout_arrays(fitted.transform(df).orderBy(C.NUMERIC_FEATURES[0])).select("dummy_features").collect()
+    for i, (row,) in enumerate(vectors):
+        assert row == pytest.approx([i - 1.0] * len(numbers[0]) + [flags[i][f] for f in kept])
