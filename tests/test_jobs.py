@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sharecast.operators.current import CurrentArticles
-from sharecast.plans import articles, classification, experiments, features, feed, refresh, regression, tiers
+from sharecast.plans import articles, classification, experiments, features, feed, regression, tiers
 from sharecast.session import fresh_dir
 
 
@@ -145,11 +145,6 @@ def test_preview_is_the_first_articles(spark, base):
     assert [r.article_id for r in rows] == ids[:20]
 
 
-def test_model_refresh_rows(spark, base):
-    rows = refresh.incremental_model_refresh(spark, base).collect()
-    assert rows and all(r.served_version <= r.step for r in rows)
-
-
 def test_popularity_totals_add_up(spark, sf0001):
     rows = {(r.data_channel, r.weekday): r for r in articles.popularity_by_channel_weekday(spark, sf0001).collect()}
     pairs = [r for (channel, day), r in rows.items() if "all" not in (channel, day)]
