@@ -32,7 +32,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where(is_contaminated()).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Written first: Spark would push a filter on the counts below the search and run it once per mention.
+    judged = written(found.select("doc_id", is_contaminated().alias("contaminated")), "contamination")
+    return docs.join(judged.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
