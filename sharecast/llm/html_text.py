@@ -2,8 +2,9 @@
 
 Every paragraph earns points for its length and its commas, less the share of its text that lies
 in links, and passes them on to its ancestors, halved and then further reduced on the way up. The
-container with most points, with the siblings that hold article text too, is the article; menus,
-adverts, forms, comments and the like are left out before scoring, by element, role or class name.
+container with most points is the article, and what lies beside it or beside its ancestors belongs
+to it unless it is mostly links or follows the page's footer; menus, adverts, forms, comments and
+the like are left out before scoring, by element, role or class name.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ NOISE_NAMES = re.compile(
     re.IGNORECASE,
 )
 COMMENT_NAMES = re.compile(r"comment|disqus|repl(?:y|ies)", re.IGNORECASE)
-SIBLING_SHARE = 0.2
+MOST_LINKS = 0.5  # share of linked text from which a block beside the article is a list of links
 
 
 class _Element:
@@ -68,6 +69,7 @@ class _Page(HTMLParser):
         self.blocks: list[tuple[_Element, str, int]] = []
         self.text: list[str] = []
         self.linked = 0
+        self.footers: list[int] = []  # number of blocks before each footer of the page itself
         cut = html.rfind("<")
         if cut > html.rfind(">") and re.match(r"<[a-zA-Z/!?]", html[cut:]):
             html = html[:cut]  # the page ends inside a tag
@@ -102,6 +104,8 @@ class _Page(HTMLParser):
             self._pop(("p",), SCOPES)
             if tag in SIBLING_GROUPS:
                 self._pop(SIBLING_GROUPS[tag], SCOPES)
+            if tag == "footer" and self.here.tag in ("body", "html", "#page"):
+                self.footers.append(len(self.blocks))
         elif tag == "br":
             self.text.append(" ")
         if tag not in VOID:
@@ -159,11 +163,26 @@ def main_text(html: str | None) -> str:
     best = max(seen, key=lambda e: e.points)
     # An author's own mark of the article wins over a part of it.
     best = next((e for tag in ("article", "main") for e in best.ancestors() if e.tag == tag), best)
-    kept = {id(best)}
-    if best.tag not in ("article", "main"):
-        kept |= {id(e) for e in seen if e.parent is best.parent and e.points >= SIBLING_SHARE * best.points}
-        kept |= {id(e) for e, _, _ in page.blocks if e.tag in ("h1", "h2") and e.parent is best.parent}
-    return "\n".join(text for element, text, _ in page.blocks if any(id(e) in kept for e in element.ancestors()))
+    if best.tag in ("article", "main"):
+        return "\n".join(text for element, text, _ in page.blocks if any(e is best for e in element.ancestors()))
+    around = {id(e) for e in best.ancestors()}
+    # Text beside the article is judged by the largest element that does not hold the article too.
+    parts, sizes = [], {}
+    for i, (element, text, linked) in enumerate(page.blocks):
+        part: int | _Element = i  # text of its own in an element around the article
+        for ancestor in element.ancestors():
+            if id(ancestor) in around:
+                part = best if ancestor is best else part
+                break
+            part = ancestor
+        parts.append(part)
+        size, links = sizes.get(part, (0, 0))
+        sizes[part] = size + len(text), links + linked
+    kept = {part for part, (size, links) in sizes.items() if links <= MOST_LINKS * size}
+    kept |= {e for e, _, _ in page.blocks if e.tag in ("h1", "h2") and e.parent is best.parent}
+    last = max(i for i, part in enumerate(parts) if part is best)
+    end = next((n for n in page.footers if n > last), len(parts))
+    return "\n".join(text for i, (_, text, _) in enumerate(page.blocks) if parts[i] is best or (parts[i] in kept and i < end))
 
 
 @F.pandas_udf(StringType())

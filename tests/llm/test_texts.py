@@ -91,6 +91,14 @@ def test_main_text_keeps_the_article_only():
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == ""
 
 
+def test_main_text_keeps_what_lies_beside_the_body():
+    body = "<p>Long, winding, careful sentence of the body.</p>" * 9
+    page = f"""<body><div><p>Far lead</p></div><div id=content><p>Lead</p><div>Short <b>intro</b></div>Bare text<div class=body>{body}</div>
+      <div><a href=/1>One story</a> <a href=/2>Another story</a></div><p>Ending, see <a href=/>here</a></p></div><footer>x</footer></body>"""
+    lines = ["Far lead", "Lead", "Short intro", "Bare text", *["Long, winding, careful sentence of the body."] * 9, "Ending, see here"]
+    assert main_text(page) == "\n".join(lines)
+
+
 def test_archives_give_every_capture_back(spark):
     nested = "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\nx"
     rows = [(1, "http://a/\r\nX: y", "same"), (2, None, "same"), (3, "u", None), (4, "u", ""), (5, "u", nested), (6, "u", "\r\n\r\n"), (7, "u", "é" * 9000)]
