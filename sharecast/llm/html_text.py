@@ -4,7 +4,8 @@ Every paragraph earns points for its length and its commas, less the share of it
 in links, and passes them on to its ancestors, halved and then further reduced on the way up. The
 container with most points is the article, and what lies beside it or beside its ancestors belongs
 to it unless it is mostly links or follows the page's footer; menus, adverts, forms, comments and
-the like are left out before scoring, by element, role or class name.
+the like are left out before scoring, by element, role or class name. A form or a class name does
+not count where it surrounds the article itself.
 """
 
 from __future__ import annotations
@@ -32,10 +33,10 @@ PARAGRAPHS = set("p pre li dd dt td th h1 h2 h3 h4 h5 h6 blockquote figcaption c
 SIBLING_GROUPS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
 SCOPES = set("ul ol menu dl table article section div".split())
 NEVER_TEXT = set(
-    "head script style noscript template nav footer aside form button select textarea iframe object svg canvas "
+    "head script style noscript template nav footer aside button select textarea iframe object svg canvas "
     "audio video menu dialog search".split()
 )
-NOISE_ROLES = set("navigation banner complementary contentinfo search dialog alertdialog alert menu menubar toolbar form".split())
+NOISE_ROLES = set("navigation banner complementary contentinfo search dialog alertdialog alert menu menubar toolbar".split())
 NOISE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?|"
     r"cookies?|consent|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|share|sharing|social|related|"
@@ -43,14 +44,29 @@ NOISE_NAMES = re.compile(
     re.IGNORECASE,
 )
 COMMENT_NAMES = re.compile(r"comment|disqus|repl(?:y|ies)", re.IGNORECASE)
+# Names of page layouts that tell what stands beside the text, or does not: has-sidebar, no-nav.
+LAYOUT_NAMES = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S*", re.IGNORECASE)
+# Furniture that can hold more text than the article.
+WORDY_NAMES = re.compile(r"\bads?\b|comment|disqus|repl(?:y|ies)|respond|cookie|consent|related|recommended|promo|advert|sponsor", re.IGNORECASE)
+SENTENCE = 40  # characters from which text outside a paragraph is more than a label
 MOST_LINKS = 0.5  # share of linked text from which a block beside the article is a list of links
 
 
+class _Wrapper:
+    """An element left out for its name or as a form, and what that silences."""
+
+    __slots__ = ("number", "outer", "wordy", "within", "size", "articles", "mains")
+
+    def __init__(self, number: int, outer: _Wrapper | None, wordy: bool, within: int):
+        self.number, self.outer, self.wordy, self.within = number, outer, wordy, within
+        self.size = self.articles = self.mains = 0
+
+
 class _Element:
-    __slots__ = ("tag", "parent", "noise", "points")
+    __slots__ = ("tag", "parent", "noise", "wrapper", "points")
 
-    def __init__(self, tag: str, parent: _Element | None, noise: bool):
-        self.tag, self.parent, self.noise, self.points = tag, parent, noise, 0.0
+    def __init__(self, tag: str, parent: _Element | None, noise: bool, wrapper: _Wrapper | None = None):
+        self.tag, self.parent, self.noise, self.wrapper, self.points = tag, parent, noise, wrapper, 0.0
 
     def ancestors(self):
         element = self
@@ -60,10 +76,17 @@ class _Element:
 
 
 class _Page(HTMLParser):
-    """Collects the text blocks of a page, each with the element that holds it."""
+    """Collects the text blocks of a page, each with the element that holds it.
+
+    ``opened`` holds the numbers of the wrappers whose form or name does not count.
+    """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, opened: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.opened, self.started = opened, 0
+        self.wrappers: list[_Wrapper] = []
+        self.size = self.articles = 0  # text outside wordy furniture, and <article> elements
+        self.free = 0  # <article> and <main> elements outside all wrappers
         self.here = _Element("#page", None, False)
         self.open: Counter = Counter()
         self.blocks: list[tuple[_Element, str, int]] = []
@@ -109,8 +132,49 @@ class _Page(HTMLParser):
         elif tag == "br":
             self.text.append(" ")
         if tag not in VOID:
-            self.here = _Element(tag, self.here, self.here.noise or self._is_noise(tag, dict(attrs)))
-            self.open[tag] += 1
+            self._open(tag, dict(attrs))
+
+    def _open(self, tag: str, attrs: dict[str, str | None]) -> None:
+        self.started += 1
+        self.open[tag] += 1
+        outer = self.here.wrapper
+        if (self.here.noise and not outer) or self._is_noise(tag, attrs):
+            self.here = _Element(tag, self.here, True)
+            return
+        names = self._names(attrs)
+        if tag in ("article", "main"):
+            self.articles += tag == "article"
+            self.free += outer is None
+            for wrapper in self._wrappers():
+                wrapper.articles += tag == "article"
+                wrapper.mains += tag == "main"
+        elif (
+            tag not in ("html", "body", "header")
+            and self.started not in self.opened
+            and ("form" in (tag, (attrs.get("role") or "").lower()) or NOISE_NAMES.search(names))
+        ):
+            outer = _Wrapper(self.started, outer, bool(WORDY_NAMES.search(names)), self.open["article"] + self.open["main"])
+            self.wrappers.append(outer)
+        self.here = _Element(tag, self.here, outer is not None, outer)
+
+    def _wrappers(self):
+        wrapper = self.here.wrapper
+        while wrapper:
+            yield wrapper
+            wrapper = wrapper.outer
+
+    def around_article(self) -> frozenset[int]:
+        """Wrappers that hold the page's <main>, its only <article> or most of its text.
+
+        Most text is no sign if the page marks an article elsewhere. Wordy furniture may well hold
+        the only <article> or most text, but hardly both.
+        """
+        found = []
+        for w in self.wrappers:
+            signs = (w.articles == self.articles == 1, 2 * w.size > self.size and self.free <= w.within)
+            if w.mains or (all(signs) if w.wordy else any(signs)):
+                found.append(w.number)
+        return frozenset(found)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # "/>" closes nothing in HTML
@@ -121,17 +185,30 @@ class _Page(HTMLParser):
         self._pop((tag,))
 
     def handle_data(self, data: str) -> None:
+        if (self.here.wrapper or not self.here.noise) and not self.open["a"]:
+            size = len(data.strip())
+            size = size if self.open["p"] or size >= SENTENCE else 0
+            for wrapper in self._wrappers():
+                wrapper.size += size
+                if wrapper.wordy:
+                    break
+            else:
+                self.size += size
         if not self.here.noise:
             self.text.append(data)
             if self.open["a"]:
                 self.linked += len(data.strip())
 
+    @staticmethod
+    def _names(attrs: dict[str, str | None]) -> str:
+        return LAYOUT_NAMES.sub("", f"{attrs.get('class') or ''} {attrs.get('id') or ''}")
+
     def _is_noise(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
+        """Whether an element is left out whatever it holds."""
         if tag in ("html", "body", "main"):
             return False
         if tag == "article":
-            return bool(COMMENT_NAMES.search(names))
+            return bool(COMMENT_NAMES.search(self._names(attrs)))
         if tag == "header":  # a page's header, not the heading of an article
             return not self.open["article"]
         return (
@@ -139,13 +216,15 @@ class _Page(HTMLParser):
             or (attrs.get("role") or "").lower() in NOISE_ROLES
             or "hidden" in attrs
             or attrs.get("aria-hidden") == "true"
-            or bool(NOISE_NAMES.search(names))
         )
 
 
 def main_text(html: str | None) -> str:
     """The article of one page: its blocks in page order, one per line, or an empty string."""
     page = _Page(html or "")
+    opened = page.around_article()
+    if opened:
+        page = _Page(html or "", opened)
     seen: list[_Element] = []
     for element, text, linked in page.blocks:
         points = (1 + text.count(",") + len(text) / 100) * (1 - min(1.0, linked / len(text)))

@@ -99,6 +99,22 @@ def test_main_text_keeps_what_lies_beside_the_body():
     assert main_text(page) == "\n".join(lines)
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "div class=no-sidebar", "div class='page with-nav'", "form id=page", "div class=sidebar-left"])
+@pytest.mark.parametrize("mark", ["article", "main", "div"])
+def test_no_wrapper_silences_the_article(wrapper, mark):
+    noise = "<div class=sidebar><p>Aside</p></div><form>Mail <input></form><div class=related><article><p>Other story</p></article></div>"
+    story = f"<{mark}><p>First, longer line of a story.</p><p>Second, last line of it.</p></{mark}>"
+    comments = f"<div class=comments><p>{'I, too, think so. ' * 40}</p></div>"
+    page = f"<body><{wrapper}>{story}{noise}{comments}</{wrapper.split()[0]}><div class=cookie-notice><p>{'We, use, cookies. ' * 40}</p></div></body>"
+    assert main_text(page) == "First, longer line of a story.\nSecond, last line of it."
+
+
+def test_furniture_longer_than_the_article_stays_out():
+    for mark in ("article", "div"):
+        assert main_text(f"<div class=ad><p>{'Buy, now. ' * 20}</p></div><{mark}><p>Short story.</p></{mark}>") == "Short story."
+    assert main_text(f"<div class=menu-text>{'Our, many, offers. ' * 20}</div><article><p>Short story.</p></article>") == "Short story."
+
+
 def test_archives_give_every_capture_back(spark):
     nested = "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\nx"
     rows = [(1, "http://a/\r\nX: y", "same"), (2, None, "same"), (3, "u", None), (4, "u", ""), (5, "u", nested), (6, "u", "\r\n\r\n"), (7, "u", "é" * 9000)]
