@@ -15,9 +15,13 @@ from sharecast.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: no letters, or no language with half the words."""
+    """Drop documents without a recognisable language.
+
+    The score is no ground to drop one: it is low where a text switches between several languages,
+    and where the few words of a short text fit more than one.
+    """
     found = identify_languages(docs, train_on_documents(docs))
-    rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < 0.5)).select("doc_id")
+    rejected = found.where(F.col("lang_pred") == UNKNOWN).select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 

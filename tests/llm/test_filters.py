@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from corpus_pipeline import known_language
 from sharecast.llm.decontamination import find_contamination, is_contaminated
 from sharecast.llm.language import identify_languages, train_on_documents
 from sharecast.llm.quality_model import fit_quality_model, score_quality
@@ -97,6 +98,20 @@ def test_languages_are_told_apart_even_within_a_text(spark):
     assert got[3].score == pytest.approx(0.7, abs=0.05) and got[4].score == 0
 
 
+def test_texts_in_several_languages_stay_in_the_corpus(spark):
+    sample = {
+        "en": "the weather was good and they walked through the old town with their friends".split(),
+        "de": "das wetter war schön und sie gingen mit ihren freunden durch die alte stadt".split(),
+        "es": "el tiempo era bueno y ellos caminaron por la ciudad vieja con sus amigos".split(),
+    }
+    rng = random.Random(8)
+    text = lambda lang, n: " ".join(rng.choice(sample[lang]) for _ in range(n))
+    rows = [(i, text(lang, 60), lang) for i, lang in enumerate(["en", "de", "es"] * 15)]
+    mixed = " ".join([text("en", 90), text("de", 60), text("es", 50)])
+    docs = spark.createDataFrame(rows + [(100, mixed, "en"), (101, "12 — 3", "en"), (102, None, None)], DOCS)
+    assert {r.doc_id for r in known_language(spark, docs, "").collect()} == {*range(45), 100}
+
+
 def test_quality_model_learns_a_planted_signal(spark):
     rng = random.Random(5)
     plain = lambda: " ".join(rng.choice(["alpha", "beta", "the", "of", "gamma"]) + str(rng.randrange(99)) for _ in range(50))
