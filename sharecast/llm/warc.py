@@ -53,10 +53,11 @@ def _record(headers: dict[str, Column | str], block: Column) -> Column:
 
 
 def _http_response(payload: Column) -> Column:
-    """The payload behind HTTP headers; in base64 if it holds a record separator itself."""
+    """The payload behind HTTP headers; in base64 if it holds a record separator, or forms one with the line end behind it."""
     head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     coded = F.concat(F.lit(f"{head}{BASE64_HEADER}{END}"), F.base64(payload.cast("binary")))
-    return F.when(F.contains(payload, F.lit(VERSION)), coded).otherwise(F.concat(F.lit(head + "\r\n"), payload))
+    separates = F.contains(payload, F.lit(VERSION)) | F.endswith(payload, F.lit(VERSION.strip()))
+    return F.when(separates, coded).otherwise(F.concat(F.lit(head + "\r\n"), payload))
 
 
 def write_archive(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", payload: str = "html") -> None:
@@ -75,6 +76,7 @@ def write_archive(pages: DataFrame, path: str, key: str = "page_id", url: str =
     revisits = F.col("first_key").isNotNull() & (F.col("first_key") != F.col("key"))
     capture = _record_id("capture", F.col("key"))
     target = F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")
+    target = F.regexp_replace(target, r"WARC/1\.1$", "WARC/1.%31")  # with the line end it would separate records
     common = {"WARC-Date": F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"), "WARC-Target-URI": target}
     digest = F.concat(F.lit("sha1:"), "digest")
     response = _record(
@@ -131,6 +133,7 @@ def _payload(block: Column) -> Column:
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row per capture, with the requests and metadata concurrent to it.
 
+    ``digest`` is what the archive states, ``read_bytes`` and ``read_digest`` are found from the payload.
     Captures without a request or metadata keep an empty list there; records that refer to no
     capture in the archives are left out.
     """
@@ -138,6 +141,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         F.col("record_id").alias("capture_id"), "type", "url", "date", "refers_to",
         F.regexp_replace("digest", "^sha1:", "").alias("digest"), _payload(F.col("block")).alias("payload"),
     )
+    # Measured before the join, which then need not carry payloads that nobody asks for.
+    captures = captures.withColumns({"read_bytes": F.octet_length("payload").cast("long"), "read_digest": payload_digest(F.col("payload"))})
     around = (
         records.where(F.col("type").isin("request", "metadata") & F.col("concurrent_to").isNotNull())
         .groupBy(F.col("concurrent_to").alias("capture_id"))
@@ -149,15 +154,32 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 
 def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Archive every page, read the archives back and report each capture."""
+    """Archive every page, read the archives back and report each capture.
+
+    Size and digest are those of the payload read back; a revisit has them from the response it refers to.
+    """
     path = fresh_dir(spark, "llm", "archives")
     write_archive(read_table(spark, base_dir, "pages"), path)
     captures = assemble_captures(read_records(spark, path))
     field = lambda name: F.nullif(F.regexp_extract(F.col("metadata")[0], rf"(?m)^{name}: (\d+)\s*$", 1), F.lit("")).cast("long")
-    return captures.select(
-        field("captureKey").alias("page_id"),
-        field("payloadLength").alias("payload_bytes"),
-        F.col("digest").alias("payload_digest"),
+    read = written(
+        captures.select(
+            field("captureKey").alias("page_id"), "capture_id", "type", F.col("refers_to").alias("original_id"),
+            field("refersToKey").alias("refers_to"), "read_bytes", "read_digest",
+        ),
+        "captures_read",
+    )
+    # Only responses with revisits, as a small table: very many revisits may refer to one response.
+    revisited = read.where("type = 'revisit'").select("original_id").distinct()
+    responses = read.where("type = 'response'").select(
+        F.col("capture_id").alias("original_id"), F.col("read_bytes").alias("original_bytes"), F.col("read_digest").alias("original_digest")
+    )
+    originals = written(responses.join(revisited, "original_id"), "revisited_responses")
+    revisit = F.col("type") == "revisit"
+    return read.join(originals, "original_id", "left").select(
+        "page_id",
+        F.when(revisit, F.col("original_bytes")).otherwise(F.col("read_bytes")).alias("payload_bytes"),
+        F.when(revisit, F.col("original_digest")).otherwise(F.col("read_digest")).alias("payload_digest"),
         F.col("type").alias("record_type"),
-        field("refersToKey").alias("refers_to"),
+        "refers_to",
     )

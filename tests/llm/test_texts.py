@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -9,12 +10,14 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from sharecast.llm import warc
 from sharecast.llm.html_text import main_text
 from sharecast.llm.near_duplicates import find_near_duplicates
 from sharecast.llm.repeated_text import find_repeated_text, maximal_repeats
 from sharecast.llm.subwords import default_model
-from sharecast.llm.warc import assemble_captures, read_records, write_archive
+from sharecast.llm.warc import assemble_captures, page_archive, read_records, write_archive
 from sharecast.session import fresh_dir
 
 
@@ -126,6 +129,20 @@ def test_archives_give_every_capture_back(spark):
     assert got[1].digest == got[2].digest and got[1].url == "http://a/%0D%0AX: y" and len(got[1].requests) == 1
 
 
+def test_page_archive_measures_what_it_reads_back(spark, tmp_path, monkeypatch):
+    rows = [(1, "u", "same é"), (2, "u", "same é"), (3, "http://a/WARC/1.1", "ends in WARC/1.1"), (4, None, None), (5, "u", "WARC/1.1\r\n")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    sha1 = lambda text: base64.b32encode(hashlib.sha1(text.encode()).digest()).decode()
+    expected = {i: (len((html or "").encode()), sha1(html or "")) for i, _, html in rows}
+    got = lambda: {r.page_id: (r.payload_bytes, r.payload_digest) for r in page_archive(spark, str(tmp_path)).collect()}
+    assert got() == expected
+    # A payload that loses its last character on the way must show, in its revisits too.
+    whole = warc._http_response
+    monkeypatch.setattr(warc, "_http_response", lambda payload: whole(F.expr("left(payload, length(payload) - 1)")))
+    cut = got()
+    assert cut[1] == cut[2] == (5, sha1("same "))
+
+
 def test_subwords_equal_the_library_and_decode_exactly():
     sentencepiece = pytest.importorskip("sentencepiece")
     if "TOKENIZER_DIR" not in os.environ:
