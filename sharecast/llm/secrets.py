@@ -40,6 +40,7 @@ RULES = (
     SecretRule("hex", r"[0-9a-f]{32,}"),
 )
 RULE_VERSION = "2"
+LEDGER = "blob_id string, found array<struct<start: int, rank: int, kind: string, end: int>>, rule_version string"
 
 
 def blob_id(text: Column) -> Column:
@@ -96,17 +97,25 @@ def update_ledger(
     return scan_blobs(blobs.dropDuplicates(["blob_id"]), rules).withColumn("rule_version", F.lit(rule_version))
 
 
-def find_secrets(docs: DataFrame, text_col: str = "text", ledger: DataFrame | None = None) -> DataFrame:
+def find_secrets(docs: DataFrame, text_col: str = "text", ledger: str | None = None) -> DataFrame:
     """``docs`` with a column ``secret_spans``: the findings of its text.
 
     Texts without findings, empty and null ones get an empty list; repeated rows stay repeated.
-    Of clashing names only ``secret_spans`` and ``blob_id`` are replaced.
+    Of clashing names only ``secret_spans`` and ``blob_id`` are replaced. ``ledger`` names a folder
+    that keeps the findings for later calls: what it lists is not scanned again, the rest is added.
     """
+    known = None
+    if ledger is not None:
+        spark = docs.sparkSession
+        spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger)  # makes a missing folder
+        known = spark.read.schema(LEDGER).parquet(ledger)
     # Written, the findings are a small table: a blob that very many rows share is not one task's work.
-    fresh = written(update_ledger(docs, text_col, ledger), "scanned_blobs").select("blob_id", "found")
+    scanned = written(update_ledger(docs, text_col, known), "scanned_blobs")
     if ledger is not None:
-        fresh = fresh.unionByName(ledger.where(F.col("rule_version") == RULE_VERSION).select("blob_id", "found"))
-    found = fresh.where(F.size("found") > 0).withColumnRenamed("found", "secret_spans")
+        scanned.write.mode("append").parquet(ledger)
+        # Calls that ran at the same time may have added the same blob.
+        scanned = spark.read.schema(LEDGER).parquet(ledger).where(F.col("rule_version") == RULE_VERSION).dropDuplicates(["blob_id"])
+    found = scanned.where(F.size("found") > 0).select("blob_id", F.col("found").alias("secret_spans"))
     rows = docs.drop("secret_spans").withColumn("blob_id", blob_id(F.col(text_col)))
     joined = rows.join(found, "blob_id", "left").drop("blob_id")
     return joined.withColumn("secret_spans", F.coalesce("secret_spans", F.expr("array()").cast(found.schema["secret_spans"].dataType)))

@@ -68,6 +68,16 @@ def test_ledger_scans_only_new_content(spark):
     assert update_ledger(grown, ledger=ledger, rule_version="next").count() == 3
 
 
+def test_a_ledger_folder_keeps_findings_between_calls(spark, tmp_path):
+    ledger = str(tmp_path / "ledger")
+    old = spark.createDataFrame([(1, "a " + KEY), (2, "b")], "doc_id long, text string")
+    grown = old.unionByName(spark.createDataFrame([(3, "new " + KEY), (4, "a " + KEY), (5, None)], "doc_id long, text string"))
+    for docs, n_blobs in ((old, 2), (grown, 3), (grown, 3)):
+        found = {r.doc_id: r.secret_spans for r in find_secrets(docs, ledger=ledger).collect()}
+        assert found == {r.doc_id: r.secret_spans for r in find_secrets(docs).collect()}
+        assert spark.read.parquet(ledger).count() == n_blobs
+
+
 def test_contamination_finds_every_shared_window(spark):
     item, short = words(1, 40), "only five words in here"
     docs = [
