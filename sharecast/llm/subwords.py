@@ -1,7 +1,8 @@
 """Subword encoding and decoding as a weighted finite-state transducer.
 
-The model file is compiled into transitions: the normaliser's, one per vocabulary piece, and
-byte fallback for characters without a piece. Composing them with a text gives a graph of all its
+The model file is compiled into transitions: one per vocabulary piece, and byte fallback for
+characters without a piece. Of normalisation only the marking of blanks is supported; a model with
+a character map or white-space removal is refused. Composing them with a text gives a graph of all its
 segmentations, and the encoding is its shortest path in the tropical semiring (add along a path,
 take the least over paths). In a unigram model a piece weighs its negative log-probability. In a
 byte-pair model the weight sits between pieces: zero if merging leaves the pair as it is, infinite
