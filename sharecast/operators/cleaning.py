@@ -61,6 +61,12 @@ def no_nulls(cols: Sequence[str]) -> Column:
     return F.size(F.array_compact(packed)) == F.lit(len(cols))
 
 
+def all_finite(cols: Sequence[str]) -> Column:
+    """True when every one of ``cols`` is a number: not null, NaN or infinite."""
+    packed = F.array(*[F.col(c).cast("double") for c in cols])
+    return F.forall(packed, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+
+
 def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows with no null among ``cols`` (NaN is not null)."""
     return df.where(no_nulls(cols))
