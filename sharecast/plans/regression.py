@@ -125,6 +125,31 @@ def boosted_trees_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return holdout_metrics(fitted.score(rows))
 
 
+def ranked_importances(model, slots: list[str]) -> list[tuple[str, float, int]]:
+    """(slot, importance, rank) of a fitted tree model; equal slots rank in their order.
+
+    A slot's importance is its part of the error that the model's splits remove.
+    """
+    values = model.featureImportances.toArray().tolist()
+    ranks = {slot: rank for rank, slot in enumerate(sorted(range(len(slots)), key=lambda i: (-values[i], i)), 1)}
+    return [(name, values[i], ranks[i]) for i, name in enumerate(slots)]
+
+
+def feature_importance_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much the tree, the forest and the boosted trees rely on each of the 25 features."""
+    rows = I.modelling_rows(spark, base_dir).where("is_train")
+    feats = fit_features(rows, INDEXED)
+    train = feats.transform(rows).select(feats.features_col, C.TARGET).persist()
+    report = []
+    try:
+        for name, cfg in (("tree", ONE_TREE), ("forest", FOREST20), ("boosted", BOOSTED10)):
+            model = regressor(cfg, feats.features_col, C.TARGET, I.SPLIT_SEED, bins_for(feats.category_levels())).fit(train)
+            report += [(name, *row) for row in ranked_importances(model, feats.slot_names)]
+    finally:
+        train.unpersist()
+    return spark.createDataFrame(report, "model string, feature_name string, importance double, rank int")
+
+
 def _scored_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every complete cleaned row (shares may be null) scored by the held-out least-squares fit."""
     rows = I.modelling_rows(spark, base_dir, require_target=False)
