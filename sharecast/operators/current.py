@@ -57,6 +57,12 @@ def merge_states(states: DataFrame) -> DataFrame:
     )
 
 
+def content_name(rows: DataFrame) -> str:
+    """A name that any table with the same rows shares, whatever their order, and no other."""
+    digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    return "load-{n}-{digest}".format(**rows.agg(F.count(F.lit(1)).alias("n"), digest.alias("digest")).first().asDict())
+
+
 class CurrentArticles:
     """A current-article table stored under ``path`` as per-batch partial states."""
 

@@ -11,7 +11,7 @@ from sharecast.functions.categories import count_set, decode_one_hot
 from sharecast.functions.expressions import trimmed, truncate_to_int, utc_weekday_index
 from sharecast.operators import audits
 from sharecast.operators.cleaning import cast_to_int, guarded_filter, project_columns
-from sharecast.operators.current import CurrentArticles, crawl_state
+from sharecast.operators.current import CurrentArticles, content_name, crawl_state
 from sharecast.operators.features import with_categories
 from sharecast.plans import inputs as I
 from sharecast.plans.sql_parts import CHANNEL_SQL, CLEANED_CTE, TYPED_RECORDS, WEEKDAY_SQL, truncate_sql
@@ -248,13 +248,19 @@ def article_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     ).limit(20)
 
 
+def merge_records(current: CurrentArticles, records: DataFrame) -> None:
+    crawls = records.select(C.KEY, C.URL, C.CRAWLED_AT, C.TARGET)
+    current.merge(crawl_state(crawls), content_name(crawls))
+
+
 def article_current_upsert(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge every crawl record into the current-article table (one row per trimmed url) and return it.
 
-    The table in ``table_dir`` is merged into; without one, a new table is made.
+    The table in ``table_dir`` is merged into; without one, a new table is made. Loads are known by
+    their content: the same records merge once, others are added to what earlier loads brought.
     """
     current = CurrentArticles(spark, table_dir or fresh_dir(spark, "tables", "current_articles"))
-    current.merge(crawl_state(I.records(spark, base_dir)), I.RECORDS)
+    merge_records(current, I.records(spark, base_dir))
     return current.read().select("url", "article_id", "first_crawled_at", "last_crawled_at", "shares", "n_records")
 
 

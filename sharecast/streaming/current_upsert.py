@@ -19,7 +19,7 @@ def run_current_upsert(spark: SparkSession, landing_dir: str, schema, table_dir:
     current = CurrentArticles(spark, table_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current.merge(crawl_state(batch), batch_name(checkpoint_dir, batch_id))
+        current.merge(crawl_state(batch), batch_name(batch, batch_id))
 
     writer = (
         spark.readStream.schema(schema)

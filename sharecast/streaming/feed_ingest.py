@@ -46,7 +46,7 @@ def run_feed_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpo
     """Process every file that has landed and not been processed yet; resumable from the checkpoint."""
     writer = (
         feed_stream(spark, landing_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda df, batch_id: ingest_batch(df, batch_name(checkpoint_dir, batch_id), out_dir))
+        .writeStream.foreachBatch(lambda df, batch_id: ingest_batch(df, batch_name(df, batch_id), out_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
     run_available(writer)

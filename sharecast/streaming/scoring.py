@@ -43,7 +43,7 @@ def run_scoring(spark: SparkSession, model_path: str, landing_dir: str, out_dir:
         loaded = feed.loaded_rows(feed.classify_lines(batch)).persist()
         try:
             scored = model.transform(scorable_loaded(loaded))
-            write_batch(scored.select("file_name", "line_no", C.URL, "prediction"), os.path.join(out_dir, SCORES), batch_name(checkpoint_dir, batch_id))
+            write_batch(scored.select("file_name", "line_no", C.URL, "prediction"), os.path.join(out_dir, SCORES), batch_name(batch, batch_id))
         finally:
             loaded.unpersist()
 
