@@ -16,7 +16,7 @@ from sharecast.llm import warc
 from sharecast.llm.html_text import main_text
 from sharecast.llm.near_duplicates import find_near_duplicates
 from sharecast.llm.repeated_text import find_repeated_text, maximal_repeats
-from sharecast.llm.subwords import default_model
+from sharecast.llm.subwords import compile_model, default_model
 from sharecast.llm.warc import assemble_captures, page_archive, read_records, write_archive
 from sharecast.session import fresh_dir
 
@@ -148,7 +148,7 @@ def test_subwords_equal_the_library_and_decode_exactly():
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    model, rng = default_model(), random.Random(2)
+    model, rng = compile_model(default_model()), random.Random(2)
     texts = ["", " ", "  two  blanks ", "Straße №5\n\t😀 ab\0c", "12345,67", "x" * 300, "你好，世界"]
     texts += ["".join(rng.choice("the réading of 12 \n.,'Wk") for _ in range(80)) for _ in range(300)]
     for text in texts:
