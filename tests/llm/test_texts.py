@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from itertools import combinations
 
 import pytest
@@ -118,6 +119,26 @@ def test_furniture_longer_than_the_article_stays_out():
     assert main_text(f"<div class=menu-text>{'Our, many, offers. ' * 20}</div><article><p>Short story.</p></article>") == "Short story."
 
 
+def test_names_inside_the_article_silence_only_furniture():
+    kept = {"h2 id=social-media-use": "Social media use", "section id=related-work": "What others did.", "div class=share-price": "12.50",
+            "h3 class=notice": "Notice", "p class=commentary": "A view."}
+    gone = ["div class=share-buttons", "div class='related-posts'", "ul id=socialLinks", "div class='ad ad-2'", "section class=newsletter"]
+    for mark in ("article", "main", "div"):
+        story = "<p>First, longer line of a story that goes on.</p>" + "".join(f"<{n}>{text}</{n.split()[0]}>" for n, text in kept.items())
+        furniture = "".join(f"<{n}>Look here</{n.split()[0]}>" for n in gone)
+        assert main_text(f"<body><{mark}>{story}{furniture}</{mark}>").split("\n")[1:] == list(kept.values())
+
+
+def test_time_grows_with_the_page_and_not_with_its_nesting():
+    def seconds(size):
+        start = time.process_time()
+        main_text("<body>" + "<div class=note>x, y<b>" * size)
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(20_000) < 30 * seconds(2_000) + 0.1
+
+
 def test_archives_give_every_capture_back(spark):
     nested = "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\nx"
     rows = [(1, "http://a/\r\nX: y", "same"), (2, None, "same"), (3, "u", None), (4, "u", ""), (5, "u", nested), (6, "u", "\r\n\r\n"), (7, "u", "é" * 9000)]
