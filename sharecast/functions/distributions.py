@@ -1,4 +1,4 @@
-"""Tail probability of the F distribution, for the univariate F-test of a few dozen slots.
+"""Tail probability of the F distribution and, from it, quantiles of Student's t distribution.
 
 P(F(d1, d2) > f) = I_x(d2/2, d1/2) with x = d2 / (d2 + d1 f), the regularized incomplete beta
 function, evaluated by its continued fraction (modified Lentz method).
@@ -58,3 +58,16 @@ def f_upper_tail(f: float, d1: float, d2: float) -> float:
     if f <= 0.0:
         return 1.0
     return regularized_beta(d2 / (d2 + d1 * f), d2 / 2.0, d1 / 2.0)
+
+
+def t_quantile(p: float, freedom: float) -> float:
+    """The value that a t-distributed number stays below with probability p, for p from one half up."""
+    low, high = 0.0, 1.0
+    while f_upper_tail(high * high, 1.0, freedom) / 2 > 1.0 - p:
+        high *= 2
+    for _ in range(200):  # halve the range until doubles end
+        middle = (low + high) / 2
+        if middle in (low, high):
+            break
+        low, high = (middle, high) if f_upper_tail(middle * middle, 1.0, freedom) / 2 > 1.0 - p else (low, middle)
+    return high

@@ -53,6 +53,7 @@ def utc_weekday_index(ts: Column | str) -> Column:
     return F.pmod(days + F.lit(3), F.lit(7)).cast("int")
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, null when den is 0 or null."""
-    return F.when(den != 0, num / den)
+def utc_month(ts: Column | str) -> Column:
+    """First day of a timestamp's calendar month in UTC, whatever the session's time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")), "month")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharecast import columns as C
+from sharecast.functions.expressions import utc_month
 from sharecast.operators.cleaning import no_nulls
 from sharecast.operators.features import DUMMY
 from sharecast.operators.linear import least_squares, penalized, significance
@@ -34,9 +35,10 @@ COLUMNS = [*C.DUMMY_LAYOUT, C.TARGET]
 JUDGED_SLOTS = C.DUMMY_LAYOUT[:-1]
 
 
-def complete_articles(spark: SparkSession, base_dir: str, keep: Callable[[Sequence[str]], Column] = no_nulls) -> DataFrame:
-    """Cleaned rows whose features and shares pass ``keep``, with their keyed split; written and read back."""
-    rows = with_keyed_split(I.cleaned(spark, base_dir).where(keep([*C.FEATURES, C.TARGET])), C.KEY, I.SPLIT_SEED)
+def complete_articles(spark: SparkSession, base_dir: str, keep: Callable[[Sequence[str]], Column] = no_nulls,
+                      cols: Sequence[str] = COLUMNS) -> DataFrame:
+    """Cleaned rows that pass ``keep`` in ``cols``, with their keyed split; written and read back."""
+    rows = with_keyed_split(I.cleaned(spark, base_dir).where(keep(cols)), C.KEY, I.SPLIT_SEED)
     return I.materialize(rows.select(C.KEY, C.CRAWLED_AT, "bucket", "is_train", *COLUMNS), "complete_articles")
 
 
@@ -79,11 +81,6 @@ def coefficient_significance(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame([(t.term, t.coefficient, t.std_error, t.t_value, t.p_value) for t in terms], schema)
 
 
-def utc_month(timestamp: str) -> Column:
-    """First day of a timestamp's calendar month in UTC, whatever the session's time zone."""
-    return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / F.lit(86_400_000_000)).cast("int")), "month")
-
-
 def monthly_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every month but the first: the error of a model fitted on all earlier crawls, beside that of their mean."""
     months = moments_by(complete_articles(spark, base_dir), COLUMNS, utc_month(C.CRAWLED_AT))
