@@ -18,8 +18,8 @@ from sharecast.sources.tables import read_table
 WINDOW = 13
 GRAM = 7
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Benchmark hashes are sent to every executor up to this many rows (16 bytes each); a larger
-# benchmark is joined by shuffling both sides.
+# Benchmark fingerprints are sent to every executor up to this many (12 bytes each); those of a
+# larger benchmark are joined by shuffling both sides.
 BROADCAST_ROWS = 1_000_000
 
 _WORDS = (
@@ -40,31 +40,32 @@ def _word_hashes(table: DataFrame, *keep: str) -> DataFrame:
     return table.select(*keep, F.expr(f"transform({_WORDS}, w -> xxhash64(w))").alias("words"))
 
 
-def _winnowed(table: DataFrame, key: str) -> DataFrame:
-    """(key, hash): the smallest gram hash of every run of WINDOW words, each once per text."""
+def _fingerprints(short_lengths: list[int]) -> str:
+    """SQL for the distinct (hash, gram) fingerprints of an array of word hashes, in one pass over it.
+
+    They are the smallest gram hash of every run of WINDOW words, and all runs as long as a short item.
+    """
     span = WINDOW - GRAM + 1
-    grams = table.select(key, F.expr(_grams("words", GRAM)).alias("g"))
     # Bound once by the outer transform: the grams would otherwise be computed again for each run.
-    kept = f"""transform(array(g), g -> case when size(g) >= {span} then
+    winnowed = f"""transform(array({_grams("words", GRAM)}), g -> case when size(g) >= {span} then
         array_distinct(transform(sequence(1, size(g) - {span - 1}), i -> array_min(slice(g, i, {span}))))
         else cast(array() as array<bigint>) end)[0]"""
-    return grams.select(key, F.explode(F.expr(kept)).alias("hash"))
+    runs = [f"transform(array_distinct({_grams('words', n)}), h -> struct(h as hash, {n} as gram))" for n in short_lengths]
+    return f"concat({', '.join([f'transform({winnowed}, h -> struct(h as hash, {GRAM} as gram))', *runs])})"
 
 
 def _item_index(items: DataFrame) -> tuple[DataFrame, list[int]]:
-    """One row per fingerprint of each item, and the lengths of items shorter than WINDOW.
+    """(hash, gram, item, at) of each item's fingerprints, and the lengths of items shorter than WINDOW.
 
     Such an item is one window as a whole; its only fingerprint is the hash of all its words.
     """
-    lengths = [r[0] for r in items.where(F.size("words").between(1, WINDOW - 1)).select(F.size("words")).distinct().collect()]
-    places = _winnowed(items, "item").join(items, "item").select(
-        "hash", "item", F.lit(GRAM).alias("gram"), "words",
-        F.posexplode(F.expr(_grams("words", GRAM))).alias("at", "g"),
-    ).where("g = hash").drop("g")
-    short = items.where(F.size("words").between(1, WINDOW - 1)).select(
-        F.expr("xxhash64(words)").alias("hash"), "item", F.size("words").alias("gram"), "words", F.lit(0).alias("at")
-    )
-    return places.unionByName(short), sorted(lengths)
+    short = F.size("words") < WINDOW
+    lengths = [r[0] for r in items.where(short).select(F.size("words")).distinct().collect()]  # 12 at most
+    kept = items.where(~short).select("item", "words", F.expr(f"transform({_fingerprints([])}, p -> p.hash)").alias("kept"))
+    grams = kept.select("item", "kept", F.posexplode(F.expr(_grams("words", GRAM))).alias("at", "hash"))
+    places = grams.where(F.array_contains("kept", F.col("hash"))).select("hash", F.lit(GRAM).alias("gram"), "item", "at")
+    whole = items.where(short).select(F.expr("xxhash64(words)").alias("hash"), F.size("words").alias("gram"), "item", F.lit(0).alias("at"))
+    return places.unionByName(whole), sorted(lengths)
 
 
 def find_contamination(
@@ -86,38 +87,38 @@ def find_contamination(
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text"))
     items = _word_hashes(items, "item_id").where(F.size("words") > 0).distinct()
     items = items.select(F.xxhash64("item_id", "words").alias("item"), F.col("item_id").cast("string").alias("item_id"), "words")
+    items = written(items, "benchmark_items")
     index, short_lengths = _item_index(items)
-    index = written(index.join(items.select("item", "item_id"), "item").drop("item"), "benchmark_fingerprints")
-
-    hashed = _word_hashes(docs, "doc")
-    prints = _winnowed(hashed, "doc").withColumn("gram", F.lit(GRAM))
-    for length in short_lengths:
-        whole = hashed.select("doc", F.explode(F.array_distinct(F.expr(_grams("words", length)))).alias("hash"))
-        prints = prints.unionByName(whole.withColumn("gram", F.lit(length)))
-    keys = index.select("hash", "gram").distinct()
-    if index.count() <= BROADCAST_ROWS:
-        keys, index = F.broadcast(keys), F.broadcast(index)
-    shared = prints.join(keys, ["hash", "gram"], "left_semi")
+    index = written(index, "benchmark_fingerprints")
+
+    prints = _word_hashes(docs, "doc").select("doc", F.explode(F.expr(_fingerprints(short_lengths))).alias("p")).select("doc", "p.*")
+    keys = written(index.select("hash", "gram").distinct(), "benchmark_hashes")
+    if keys.count() <= BROADCAST_ROWS:
+        keys = F.broadcast(keys)
     # What is left are fingerprints of shared text. They go back to their documents to be placed.
-    places = shared.distinct().join(index, ["hash", "gram"]).groupBy("doc").agg(
-        F.collect_list(F.struct("hash", "gram", "at", "item_id", "words")).alias("places")
+    places = written(prints.join(keys, ["hash", "gram"], "left_semi").distinct().join(index, ["hash", "gram"]), "shared_fingerprints")
+    # An item's words travel once per document that shares text with it.
+    texts = places.select("doc", "item").distinct().join(items, "item").groupBy("doc").agg(
+        F.map_from_entries(F.collect_list(F.struct("item", F.struct("item_id", "words")))).alias("texts")
     )
+    places = places.groupBy("doc").agg(F.collect_list(F.struct("hash", "gram", "item", "at")).alias("places")).join(texts, "doc")
     return _extended(docs.join(places, "doc", "left")).withColumnRenamed("doc", id_col)
 
 
 def _extended(rows: DataFrame) -> DataFrame:
     """Align each document with the items it shares fingerprints with and compare their words."""
-    rows = rows.select("doc", F.expr(f"transform({_WORDS}, w -> xxhash64(w))").alias("words"), "places")
+    rows = rows.select("doc", F.expr(f"transform({_WORDS}, w -> xxhash64(w))").alias("words"), "places", "texts")
     # Where each shared fingerprint lies in the document gives the item's offset there.
     aligned = f"""array_distinct(flatten(transform(array_distinct(transform(places, p -> p.gram)), n ->
         flatten(transform(array(case when n = {GRAM} then {_grams("words", GRAM)} else
                  transform(sequence(1, greatest(1, size(words) - n + 1)), i -> xxhash64(slice(words, i, n))) end), g ->
           flatten(transform(filter(places, p -> p.gram = n), p ->
             transform(filter(transform(g, (h, i) -> case when h = p.hash then i end), i -> i is not null),
-                      i -> struct(i - p.at as shift, p.item_id as item_id, p.words as item)))))))))"""
+                      i -> struct(i - p.at as shift, p.item as item)))))))))"""
     rows = rows.select(
         "doc", F.size("words").cast("long").alias("n_words"), "words",
-        F.expr(f"case when places is not null then {aligned} end").alias("aligned"),
+        F.expr(f"""case when places is not null then transform({aligned},
+            a -> struct(a.shift as shift, texts[a.item].item_id as item_id, texts[a.item].words as item)) end""").alias("aligned"),
     )
     # Equal words on the alignment, cut into runs: a run counts from WINDOW words on, or when it
     # is the whole of a shorter item.

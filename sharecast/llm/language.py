@@ -8,21 +8,23 @@ languages midway; the text's language is the one with most probability mass over
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sharecast.llm.text_arrays import blocks, mix, text_bytes, word_bounds, word_hashes
 from sharecast.sources.tables import read_table
 
 UNKNOWN = "und"
-# Training texts per language at most, and the stretches of words taken from each.
-MAX_TEXTS_PER_LANGUAGE = 150
-STRETCHES, STRETCH_WORDS = 8, 24
+# Training texts per language at most. All their words are used, in stretches of so many, of which
+# four random ones make a training chain.
+MAX_TEXTS_PER_LANGUAGE = 50
+STRETCH_WORDS, CHAIN_STRETCHES = 24, 4
 GRAMS = (2, 3, 4)
 TABLE_BITS = 16
 SEGMENT = 64  # words that one step of the parallel forward-backward handles together
@@ -119,23 +121,49 @@ def marginals(scores: np.ndarray, text: np.ndarray, transitions: np.ndarray) ->
     return forward[segment, step]
 
 
+def expected_moves(scores: np.ndarray, text: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """How often each language is expected to follow each other one, over all neighbouring words."""
+    begin = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]]))
+    length = np.diff(np.append(begin, len(text)))
+    place = np.arange(len(text)) - np.repeat(begin, length)
+    chain = np.repeat(np.arange(len(begin)), length)
+    e = np.zeros((length.max(), len(begin), scores.shape[1]))
+    e[place, chain] = np.exp(scores - scores.max(axis=1, keepdims=True))
+    move, unit = np.exp(transitions), lambda a: a / np.maximum(a.sum(axis=1, keepdims=True), 1e-300)
+    ahead = [unit(e[0])]
+    for step in e[1:]:
+        ahead.append(unit((ahead[-1] @ move) * step))
+    expected, behind = np.zeros_like(move), np.ones(e.shape[1:])
+    for k in range(len(e) - 1, 0, -1):
+        on = length > k
+        arriving = e[k, on] * behind[on]
+        pairs = ahead[k - 1][on, :, None] * move * arriving[:, None, :]
+        expected += (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+        behind[on] = unit(arriving @ move.T)
+    return expected
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
     weights: np.ndarray
     transitions: np.ndarray
 
+    def word_scores(self, features: WordFeatures) -> np.ndarray:
+        return np.add.reduceat(self.weights[features.rows], features.first).astype(float)
+
     def word_probabilities(self, features: WordFeatures) -> np.ndarray:
-        if not len(features.first):
-            return np.zeros((0, len(self.languages)))
-        scores = np.add.reduceat(self.weights[features.rows], features.first)
-        return marginals(scores.astype(float), features.text, self.transitions)
+        if not len(features.first) or not self.languages:
+            return np.zeros((len(features.first), len(self.languages)))
+        return marginals(self.word_scores(features), features.text, self.transitions)
 
     def text_probabilities(self, texts: pa.Array) -> np.ndarray:
         """Mean word probabilities per text; zeros for a text without words."""
         features = word_features(texts)
         words = self.word_probabilities(features)
-        total = np.stack([np.bincount(features.text, w, len(texts)) for w in words.T], axis=1)
+        total = np.zeros((len(texts), len(self.languages)))
+        for language, probability in enumerate(words.T):
+            total[:, language] = np.bincount(features.text, probability, len(texts))
         return total / np.maximum(np.bincount(features.text, minlength=len(texts)), 1)[:, None]
 
 
@@ -149,67 +177,75 @@ def fit_language_model(texts: list[str], langs: list[str], epochs: int = 25, rat
     stretches, golds = [], []
     for text, lang in zip(texts, langs):
         words = text.lower().split()
-        for at in np.unique(np.linspace(0, max(0, len(words) - STRETCH_WORDS), STRETCHES).astype(int)):
+        for at in range(0, len(words), STRETCH_WORDS):
             stretches.append(" ".join(words[at : at + STRETCH_WORDS]))
             golds.append(languages.index(lang))
     order = rng.permutation(len(stretches))
     features = word_features(pa.array([stretches[i] for i in order], pa.string()))
-    gold = np.array(golds)[order][features.text]
-    chain = WordFeatures(features.rows, features.first, features.text // 4)  # four stretches in a row
     model = LanguageModel(languages, np.zeros((_table_size(), len(languages)), np.float32), np.zeros((len(languages),) * 2))
-    if not len(gold):
+    if not len(features.first):
         return model
+    gold = np.array(golds)[order][features.text]
+    chain = WordFeatures(features.rows, features.first, features.text // CHAIN_STRETCHES)
     together = chain.text[1:] == chain.text[:-1]
     seen = np.zeros((len(languages),) * 2)
     np.add.at(seen, (gold[:-1][together], gold[1:][together]), 1)
-    model.transitions = np.log((seen + 1) / (seen + 1).sum(axis=1, keepdims=True))
     rows, columns = np.unique(features.rows, return_inverse=True)
     per_word = np.diff(np.append(features.first, len(features.rows)))
-    squares = np.full((len(rows), len(languages)), 1e-6)
+    squares, move_squares = np.full((len(rows), len(languages)), 1e-6), np.full(seen.shape, 1e-6)
     for _ in range(epochs):
-        missing = -model.word_probabilities(chain)
+        scores = model.word_scores(features)
+        missing = -marginals(scores, chain.text, model.transitions)
         missing[np.arange(len(gold)), gold] += 1
         slope = np.stack([np.bincount(columns, np.repeat(m, per_word)) for m in missing.T], axis=1)
         slope -= 0.01 * model.weights[rows]
+        moves = seen - expected_moves(scores, chain.text, model.transitions) - 0.01 * model.transitions
         squares += slope**2
+        move_squares += moves**2
         model.weights[rows] += rate * slope / np.sqrt(squares)
         model.weights[0] = 0
+        model.transitions += rate * moves / np.sqrt(move_squares)
     return model
 
 
 def train_on_documents(docs: DataFrame, max_texts: int = MAX_TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """A model of the languages in ``docs.lang``, from at most ``max_texts`` texts of each."""
+    """A model of the languages in ``docs.lang``, from at most ``max_texts`` texts of each.
+
+    Without such texts the model knows no language and leaves every text undetermined.
+    """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text"))
     rows = sorted(known.withColumn("rank", rank).where(F.col("rank") <= max_texts).drop("rank").collect())
-    if not rows:
-        raise ValueError("texts with a known language are needed")
     return fit_language_model([r.text for r in rows], [r.lang for r in rows])
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Language and score (share of the text's words, by probability) per input row.
+def with_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("*",), text_col: str = "text") -> DataFrame:
+    """(``row``, ``lang_pred``, ``score``) per row: the ``keep`` columns, the language and its share of the text's words.
 
-    Null texts and texts without a letter are undetermined with score 0. Rows are kept as they
-    come; of their columns only the id is carried along.
+    Null texts, texts without a letter and all texts of a model without languages are undetermined
+    with score 0.
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array(model.languages, object)
+        names = np.array([*model.languages, UNKNOWN], object)
         for batch in blocks(batches, "text"):
-            shares = model.text_probabilities(batch.column("text"))
+            shares = np.column_stack([model.text_probabilities(batch.column("text")), np.zeros(len(batch))])
             best = shares.argmax(axis=1)
             score = np.minimum(shares[np.arange(len(best)), best], 1.0)
-            lettered = batch.column("lettered").to_numpy(zero_copy_only=False).astype(bool)
+            lettered = batch.column("lettered").to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(np.where(lettered, names[best], UNKNOWN), pa.string()), pa.array(np.where(lettered, score, 0.0))],
-                names=["id", "lang_pred", "score"],
+                [batch.column("row"), pa.array(np.where(lettered, names[best], UNKNOWN), pa.string()), pa.array(np.where(lettered, score, 0.0))],
+                names=["row", "lang_pred", "score"],
             )
 
     text = F.coalesce(text_col, F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), F.lower(text).alias("text"), text.rlike(r"\p{L}").alias("lettered"))
-    kind = docs.schema[id_col].dataType.simpleString()
-    return rows.mapInArrow(predict, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
+    rows = docs.select(F.struct(*keep).alias("row"), F.lower(text).alias("text"), text.rlike(r"\p{L}").alias("lettered"))
+    return rows.mapInArrow(predict, T.StructType([rows.schema["row"], *T._parse_datatype_string("lang_pred string, score double").fields]))
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Id, ``lang_pred`` and ``score`` of every row, as :func:`with_languages` gives them."""
+    return with_languages(docs, model, [id_col], text_col).select("row.*", "lang_pred", "score")
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

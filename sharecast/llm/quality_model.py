@@ -136,14 +136,15 @@ def with_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def fit_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = MAX_TRAINING_ROWS) -> AdditiveModel:
     """Learn ``label`` (0 or 1) of ``labels`` from the texts of the same ``doc_id``.
 
-    At most ``max_rows`` labelled rows are used; rows without a label or a text are left out.
+    At most ``max_rows`` labelled rows are used; rows without a label or a text are left out. Where
+    none remain every text scores one half; where all have one label, every score leans to it.
     """
     known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows)
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
     rows = with_measures(texts).join(F.broadcast(chosen), "doc_id").toPandas()
-    if rows["label"].nunique() < 2:
-        raise ValueError(f"labelled texts of both classes of {label!r} are needed")
+    if rows.empty:
+        return AdditiveModel([np.zeros(0) for _ in MEASURES])
     rows = rows.sort_values(["doc_id", "label"])
     return fit_additive_model(rows[list(MEASURES)].to_numpy(float), rows["label"].to_numpy(float))
 

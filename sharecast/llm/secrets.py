@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharecast.llm.storage import written
+from sharecast.session import job_dir
 from sharecast.sources.tables import read_table
 
 
@@ -101,7 +102,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", ledger: str | None = N
     """``docs`` with a column ``secret_spans``: the findings of its text.
 
     Texts without findings, empty and null ones get an empty list; repeated rows stay repeated.
-    Of clashing names only ``secret_spans`` and ``blob_id`` are replaced. ``ledger`` names a folder
+    A column ``secret_spans`` of the rows' own is replaced. ``ledger`` names a folder
     that keeps the findings for later calls: what it lists is not scanned again, the rest is added.
     """
     known = None
@@ -116,8 +117,9 @@ def find_secrets(docs: DataFrame, text_col: str = "text", ledger: str | None = N
         # Calls that ran at the same time may have added the same blob.
         scanned = spark.read.schema(LEDGER).parquet(ledger).where(F.col("rule_version") == RULE_VERSION).dropDuplicates(["blob_id"])
     found = scanned.where(F.size("found") > 0).select("blob_id", F.col("found").alias("secret_spans"))
-    rows = docs.drop("secret_spans").withColumn("blob_id", blob_id(F.col(text_col)))
-    joined = rows.join(found, "blob_id", "left").drop("blob_id")
+    found = found.withColumnRenamed("blob_id", "of_blob")
+    rows = docs.drop("secret_spans")
+    joined = rows.join(found, blob_id(rows[text_col]) == found["of_blob"], "left").select(rows["*"], "secret_spans")
     return joined.withColumn("secret_spans", F.coalesce("secret_spans", F.expr("array()").cast(found.schema["secret_spans"].dataType)))
 
 
@@ -134,9 +136,12 @@ def redact(text: str = "text", spans: str = "secret_spans", mask: str = "[secret
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Secret counts and spans of every document."""
+    """Secret counts and spans of every document.
+
+    The ledger lies in the shared checkpoint folder, so a later run over a grown table scans what is new.
+    """
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     listed = F.expr("array_join(transform(secret_spans, s -> concat(s.kind, ':', s.start, ':', s.end)), ',')")
-    rows = find_secrets(docs).withColumn("spans", listed)
+    rows = find_secrets(docs, ledger=job_dir(spark, "llm", "secret_ledger")).withColumn("spans", listed)
     count = lambda kind: F.expr(f"size(filter(secret_spans, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}")
     return rows.select("doc_id", *(count(r.kind) for r in RULES), F.sha2("spans", 256).alias("base_sha256"), "spans")

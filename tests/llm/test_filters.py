@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import known_language
 from sharecast.llm.decontamination import find_contamination, is_contaminated
@@ -119,7 +120,11 @@ def test_texts_in_several_languages_stay_in_the_corpus(spark):
     rows = [(i, text(lang, 60), lang) for i, lang in enumerate(["en", "de", "es"] * 15)]
     mixed = " ".join([text("en", 90), text("de", 60), text("es", 50)])
     docs = spark.createDataFrame(rows + [(100, mixed, "en"), (101, "12 — 3", "en"), (102, None, None)], DOCS)
-    assert {r.doc_id for r in known_language(spark, docs, "").collect()} == {*range(45), 100}
+    kept = {r.doc_id: r for r in known_language(spark, docs.withColumn("n_chars", F.lit(1)), "").collect()}
+    assert set(kept) == {*range(45), 100} and kept[100].text == mixed and kept[100].n_chars == 1
+    assert [kept[i].lang for i in range(45)] == ["en", "de", "es"] * 15
+    none = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert known_language(spark, none, "").count() == docs.count() and known_language(spark, docs.limit(0), "").isEmpty()
 
 
 def test_quality_model_learns_a_planted_signal(spark):
@@ -131,5 +136,6 @@ def test_quality_model_learns_a_planted_signal(spark):
     got = by_id(score_quality(docs, fit_quality_model(docs, labels)))
     assert all((got[i].score >= 0.5) == bool(q) for i, _, q in rows if i >= 300)
     assert 0 <= got[1000].score <= 1
-    with pytest.raises(ValueError, match="both classes"):
-        fit_quality_model(docs, labels.where("quality = 1"))
+    assert all(r.score > 0.9 for r in score_quality(docs, fit_quality_model(docs, labels.where("quality = 1"))).collect())
+    unlearned = fit_quality_model(docs, labels.limit(0))
+    assert {r.score for r in score_quality(docs, unlearned).collect()} == {0.5} and score_quality(docs.limit(0), unlearned).isEmpty()
