@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharecast.llm.decontamination import find_contamination, is_contaminated
-from sharecast.llm.language import UNKNOWN, identify_languages, train_on_documents
+from sharecast.llm.language import UNKNOWN, train_on_documents, with_languages
 from sharecast.llm.near_duplicates import find_near_duplicates
 from sharecast.llm.secrets import find_secrets, redact
 from sharecast.llm.storage import written
@@ -15,14 +15,18 @@ from sharecast.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language.
+    """Name each document's language by its text, and drop documents without a recognisable one.
 
-    The score is no ground to drop one: it is low where a text switches between several languages,
-    and where the few words of a short text fit more than one.
+    ``lang`` then holds what the text is written in and not what its source claimed. The score is no
+    ground to drop a document: it is low where a text switches between several languages, and where
+    the few words of a short text fit more than one. Where no document names its language there is
+    nothing to learn from, and all stay as they are.
     """
-    found = identify_languages(docs, train_on_documents(docs))
-    rejected = found.where(F.col("lang_pred") == UNKNOWN).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    model = train_on_documents(docs)
+    if not model.languages:
+        return docs
+    found = with_languages(docs, model).where(F.col("lang_pred") != UNKNOWN)
+    return found.select(F.col("row").withField("lang", F.col("lang_pred")).alias("row")).select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
