@@ -106,14 +106,20 @@ def numeric_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def exact_percentiles(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """(*by, p, value): the smallest value with at least p*n values <= it (position ceil(p*n)).
 
-    Values are first reduced to (value, count) pairs, then cut into blocks of neighbouring values.
-    Block totals say which block holds each percentile, and only a block's own values are put in
-    order, so no task sorts them all. Null values are ignored; a group with no value gives null
-    percentiles.
+    Null values are ignored; a group with no value gives null percentiles.
     """
-    by = list(by)
     v = F.col(col).cast("double")
     counts = df.where(v.isNotNull()).groupBy(*by, v.alias("value")).agg(F.count(F.lit(1)).alias("cnt"))
+    return percentiles_of_counts(counts, probs, by)
+
+
+def percentiles_of_counts(counts: DataFrame, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+    """:func:`exact_percentiles` of values that come as (*by, value, cnt).
+
+    Values are cut into blocks of neighbours. Block totals say which block holds each percentile, and
+    only a block's own values are put in order, so no task sorts them all.
+    """
+    by = list(by)
     # One row of edges; they only balance the blocks, so approximate ones do.
     edges = counts.agg(F.percentile_approx("value", [i / VALUE_BLOCKS for i in range(1, VALUE_BLOCKS)]).alias("edges"))
     blocked = counts.crossJoin(edges).select(
@@ -139,7 +145,7 @@ def exact_percentiles(df: DataFrame, col: str, probs: Sequence[float], by: Seque
     if by:
         return picked
     # With no group, still return one row per p when there is no value at all.
-    grid = df.sparkSession.createDataFrame([(float(p),) for p in probs], "p double")
+    grid = counts.sparkSession.createDataFrame([(float(p),) for p in probs], "p double")
     return grid.join(picked, "p", "left").select("p", "value")
 
 
@@ -148,28 +154,33 @@ def approx_percentiles(col: str, probs: Sequence[float], accuracy: int = 10_000)
     return F.percentile_approx(F.col(col).cast("double"), [float(p) for p in probs], accuracy)
 
 
-def duplicate_profile(df: DataFrame, key: str, url: str, url_key: Column) -> DataFrame:
-    """(n_rows, n_distinct_rows, n_repeated, n_articles, n_urls, top_article_id, top_article_rows).
+def duplicate_counts(df: DataFrame, key: str, url_key: Column) -> DataFrame:
+    """(key, url, n_rows) per distinct row: what :func:`duplicate_profile` is made from.
 
-    Distinct rows and per-key counts are partial aggregates, so a key holding a large share of
-    the rows is pre-counted on each map task instead of landing in one reducer.
+    Counting is a partial aggregate, so a key that holds a large share of the rows is pre-counted on
+    each map task instead of landing in one reducer.
     """
-    n_rows = df.agg(F.count(F.lit(1)).alias("n_rows"))
-    n_distinct = df.distinct().agg(F.count(F.lit(1)).alias("n_distinct_rows"))
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    top = per_key.orderBy(F.desc("rows"), F.asc(key)).limit(1).select(
-        F.col(key).alias("top_article_id"), F.col("rows").alias("top_article_rows")
-    )
-    n_articles = per_key.agg(F.count(F.lit(1)).alias("n_articles"))
-    n_urls = df.select(url_key.alias("u")).where(F.col("u").isNotNull()).distinct().agg(F.count(F.lit(1)).alias("n_urls"))
-    one = n_rows.crossJoin(n_distinct).crossJoin(n_articles).crossJoin(n_urls)
-    # Every input is a single row, so the cross joins are bounded; the top row may be absent.
-    return one.join(top, how="left").select(
-        "n_rows",
-        "n_distinct_rows",
-        (F.col("n_rows") - F.col("n_distinct_rows")).alias("n_repeated"),
-        "n_articles",
-        "n_urls",
-        "top_article_id",
-        "top_article_rows",
+    distinct = df.withColumn("_url", url_key).groupBy(*df.columns, "_url").agg(F.count(F.lit(1)).alias("n_rows"))
+    return distinct.select(F.col(key).alias("key"), F.col("_url").alias("url"), "n_rows")
+
+
+def duplicate_profile(counts: DataFrame) -> DataFrame:
+    """(n_rows, n_distinct_rows, n_repeated, n_articles, n_urls, top_article_id, top_article_rows) from written counts."""
+    per_key = counts.groupBy("key").agg(F.sum("n_rows").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    # Of the most frequent keys the smallest, as the order of equal structs would take the largest.
+    top = F.max_by(F.struct("key", "rows"), F.struct("rows", (-F.col("key")).alias("smallest"))).alias("top")
+    totals = per_key.agg(F.sum("rows").alias("n_rows"), F.sum("distinct_rows").alias("n_distinct_rows"), F.count(F.lit(1)).alias("n_articles"), top)
+    n_urls = counts.where("url is not null").agg(F.count_distinct("url")).scalar()
+    rows, distinct = (F.coalesce(c, F.lit(0)) for c in ("n_rows", "n_distinct_rows"))
+    return totals.select(
+        rows.alias("n_rows"), distinct.alias("n_distinct_rows"), (rows - distinct).alias("n_repeated"), "n_articles", n_urls.alias("n_urls"),
+        F.col("top.key").alias("top_article_id"), F.col("top.rows").alias("top_article_rows"),
     )
+
+
+def content_audit(df: DataFrame, zero_cols: Sequence[str]) -> DataFrame:
+    """One row with the row count ``n_rows``, ``nulls`` per column and ``zeros`` of ``zero_cols``, in one pass."""
+    nulls = [F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("dtype"),
+                      F.count_if(F.col(f.name).isNull()).alias("n_null")) for f in df.schema.fields]
+    zeros = [F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c) == 0).alias("n_zero")) for c in zero_cols]
+    return df.agg(F.count(F.lit(1)).alias("n_rows"), F.array(*nulls).alias("nulls"), F.array(*zeros).alias("zeros"))

@@ -71,12 +71,13 @@ def article_cleaning(spark: SparkSession, base_dir: str, out_dir: str | None = N
     """
     out = out_dir or fresh_dir(spark, "tables", "clean_articles")
     typed = I.typed_records(spark, base_dir)
-    audits.null_audit(typed).write.parquet(f"{out}/nulls")
-    audits.zero_audit(typed, C.ZERO_AUDIT_COLUMNS).write.parquet(f"{out}/zeros")
+    found = I.materialize(audits.content_audit(typed, C.ZERO_AUDIT_COLUMNS), "content_audit")
+    for name in ("nulls", "zeros"):
+        found.select(F.inline(name)).write.parquet(f"{out}/{name}")
     I.cleaned(spark, base_dir).write.parquet(f"{out}/articles")
     cleaned = spark.read.parquet(f"{out}/articles")
-    shapes = [audits.table_shape(df).withColumn("stage", F.lit(stage)) for stage, df in (("raw", typed), ("clean", cleaned))]
-    shapes[0].unionByName(shapes[1]).write.parquet(f"{out}/shapes")
+    raw_shape = found.select("n_rows", F.lit(len(typed.columns)).alias("n_cols"), F.lit("raw").alias("stage"))
+    raw_shape.unionByName(audits.table_shape(cleaned).withColumn("stage", F.lit("clean"))).write.parquet(f"{out}/shapes")
     return cleaned
 
 
@@ -176,7 +177,8 @@ def article_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_record_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repeated records and crawl concentration before cleaning."""
-    return audits.duplicate_profile(I.records(spark, base_dir), C.KEY, C.URL, trimmed(C.URL))
+    counts = audits.duplicate_counts(I.records(spark, base_dir), C.KEY, trimmed(C.URL))
+    return audits.duplicate_profile(I.materialize(counts, "duplicate_counts"))
 
 
 def flag_group_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -228,10 +230,13 @@ def popularity_by_channel_weekday(spark: SparkSession, base_dir: str) -> DataFra
     # Negated, the latest crawl and then the largest shares come first.
     first = F.min(F.struct((-F.unix_micros("crawled_at")).alias("age"), (-F.col("shares")).alias("less"), *named))
     articles = rows.groupBy("article_id").agg(first.alias("a")).select("a.data_channel", "a.weekday", (-F.col("a.less")).alias("shares"))
-    return articles.cube("data_channel", "weekday").agg(
-        F.count("*").alias("n_articles"), F.avg("shares").alias("mean_shares"),
-        F.expr("percentile_disc(0.5) within group (order by shares)").cast("double").alias("median_shares"),
-    ).fillna("all", ["data_channel", "weekday"])
+    all_ = F.lit("all")
+    groups = F.array(*[F.struct(c.alias("data_channel"), w.alias("weekday")) for c in (F.col("data_channel"), all_) for w in (F.col("weekday"), all_)])
+    counted = I.materialize(articles.select("shares", F.explode(groups).alias("g")).select("g.*", "shares").groupBy("data_channel", "weekday", "shares").agg(
+        F.count(F.lit(1)).alias("cnt")), "shares_by_group")
+    means = counted.groupBy("data_channel", "weekday").agg(F.sum("cnt").alias("n_articles"), (F.sum(F.col("shares") * F.col("cnt")) / F.sum("cnt")).alias("mean_shares"))
+    medians = audits.percentiles_of_counts(counted.withColumnRenamed("shares", "value"), [0.5], ["data_channel", "weekday"])
+    return means.join(medians, ["data_channel", "weekday"]).select("data_channel", "weekday", "n_articles", "mean_shares", F.col("value").alias("median_shares"))
 
 
 def article_preview(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -37,9 +37,10 @@ JUDGED_SLOTS = C.DUMMY_LAYOUT[:-1]
 
 def complete_articles(spark: SparkSession, base_dir: str, keep: Callable[[Sequence[str]], Column] = no_nulls,
                       cols: Sequence[str] = COLUMNS) -> DataFrame:
-    """Cleaned rows that pass ``keep`` in ``cols``, with their keyed split; written and read back."""
-    rows = with_keyed_split(I.cleaned(spark, base_dir).where(keep(cols)), C.KEY, I.SPLIT_SEED)
-    return I.materialize(rows.select(C.KEY, C.CRAWLED_AT, "bucket", "is_train", *COLUMNS), "complete_articles")
+    """Cleaned rows that pass ``keep`` in ``cols``, with their keyed split; one copy serves all jobs."""
+    build = lambda: with_keyed_split(I.cleaned(spark, base_dir).where(keep(cols)), C.KEY, I.SPLIT_SEED).select(
+        C.KEY, C.CRAWLED_AT, "bucket", "is_train", *COLUMNS)
+    return I.shared(spark, base_dir, (I.RECORDS,), f"{keep.__name__}_{len(cols)}", build)
 
 
 def _mean_fold_error(folds: dict[object, Moments], penalty: float, l1_share: float) -> float | None:

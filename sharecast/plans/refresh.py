@@ -28,8 +28,6 @@ from sharecast.plans import inputs as I
 from sharecast.plans.experiments import load_runs
 from sharecast.plans.regression import OLS, fit_regression
 from sharecast.session import fresh_dir
-from sharecast.sources import feed
-from sharecast.sources.tables import read_table
 from sharecast.streaming.sinks import read_batches, write_batch
 
 VERSIONS_SCHEMA = "version int, model string"
@@ -94,9 +92,7 @@ def split_by_page(rows: DataFrame) -> DataFrame:
 
 def feed_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loaded feed rows cleaned like the records: int truncation, non-empty bodies, complete rows."""
-    # Written once: the cleaning steps below then start from a short plan.
-    rows = I.materialize(feed.loaded_rows(feed.classify_lines(read_table(spark, base_dir, I.FEED))), "feed_loaded")
-    return complete_rows(cast_to_int(rows).where(F.col("n_tokens_content") > 10), C.FEATURES + [C.TARGET])
+    return complete_rows(cast_to_int(I.loaded_feed(spark, base_dir)).where(F.col("n_tokens_content") > 10), C.FEATURES + [C.TARGET])
 
 
 def _served_config(spark: SparkSession, base_dir: str) -> ModelConfig:

@@ -42,3 +42,30 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder for one run of a job."""
     return job_dir(spark, *parts, uuid.uuid4().hex)
+
+
+# Tables that jobs of this process wrote between their steps.
+_intermediates: list[str] = []
+
+
+def intermediate_dir(spark: SparkSession, *parts: str) -> str:
+    """A new folder for a table that a job needs only until its result has been read."""
+    _intermediates.append(fresh_dir(spark, *parts))
+    return _intermediates[-1]
+
+
+def remove_intermediates(spark: SparkSession) -> None:
+    """Delete what jobs of this process wrote between their steps.
+
+    Call it when results are written or collected: a DataFrame that was returned but not read yet may
+    still need these tables. Nothing else is touched, and later jobs write anew what they need.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    while _intermediates:
+        path = jvm.org.apache.hadoop.fs.Path(_intermediates.pop())
+        path.getFileSystem(conf).delete(path, True)
+
+
+def is_kept(path: str) -> bool:
+    """Whether an intermediate folder was not removed yet."""
+    return path in _intermediates
