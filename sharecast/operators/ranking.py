@@ -28,14 +28,14 @@ def with_position(parts: DataFrame) -> DataFrame:
 
 
 def mean_ranks(counts: DataFrame) -> DataFrame:
-    """(column_name, value, rank) from written (column_name, value, cnt) rows, one per value of a column.
+    """(slot, value, cnt, rank) from written (slot, value, cnt) rows, one per value of a column.
 
     Equal values share the mean of the places they take. Values are put in order within ranges, and a
     range starts behind the totals of those before it.
     """
-    in_range = Window.partitionBy("column_name", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    held = counts.groupBy("column_name", "part").agg(F.sum("cnt").alias("held"))
-    starts = held.select("column_name", "part", (F.sum("held").over(Window.partitionBy("column_name").orderBy("part")) - F.col("held")).alias("start"))
+    in_range = Window.partitionBy("slot", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    held = counts.groupBy("slot", "part").agg(F.sum("cnt").alias("held"))
+    starts = held.select("slot", "part", (F.sum("held").over(Window.partitionBy("slot").orderBy("part")) - F.col("held")).alias("start"))
     before = F.col("start") + F.coalesce(F.sum("cnt").over(in_range), F.lit(0))
     # One row per column and range.
-    return counts.join(F.broadcast(starts), ["column_name", "part"]).select("column_name", "value", (before + (F.col("cnt") + 1) / 2).alias("rank"))
+    return counts.join(F.broadcast(starts), ["slot", "part"]).select("slot", "value", "cnt", (before + (F.col("cnt") + 1) / 2).alias("rank"))

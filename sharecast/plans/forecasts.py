@@ -24,6 +24,8 @@ from sharecast.plans.regression import batch_article_scoring
 from sharecast.session import fresh_dir
 
 CONFIDENCE = 0.95
+# A column has fewer values than this that are each held by more than one row in as many.
+COMMON_VALUES = 1000
 INTERVAL_COLUMNS = ["prediction", "leverage", "lower", "upper"]
 
 
@@ -132,20 +134,34 @@ def _correlations(moments: Moments) -> np.ndarray:
         return np.clip(moments.products / np.outer(spread, spread), -1, 1)
 
 
+def ranked_values(rows: DataFrame, cols: list[str], key: str, n: int) -> DataFrame:
+    """The ``n`` rows with each value of ``cols`` replaced by its rank in its column.
+
+    A value that many rows share would bring them all to one task of a join by value. Such values are
+    few, so every task gets a copy of their ranks, and only rarer values are joined by value.
+    """
+    long = rows.select(key, F.explode(F.array(*[F.struct(F.lit(i).alias("slot"), F.col(c).cast("double").alias("value")) for i, c in enumerate(cols)])).alias("v"))
+    long = long.select(key, "v.*")
+    counts = long.groupBy("slot", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    ranks = mean_ranks(I.materialize(sorted_parts(counts, [F.col("slot"), F.col("value")]).drop("within"), "value_counts"))
+    is_common = F.col("cnt") * COMMON_VALUES > n
+    common, rare = F.broadcast(ranks.where(is_common).drop("cnt")), ranks.where(~is_common).drop("cnt")
+    found = long.join(common, ["slot", "value"]).unionByName(long.join(common, ["slot", "value"], "left_anti").join(rare, ["slot", "value"]))
+    # Narrow rows are moved to their key before they become one wide row.
+    of_column = [F.max(F.when(F.col("slot") == i, F.col("rank"))).alias(c) for i, c in enumerate(cols)]
+    return found.select(key, "slot", "rank").repartition(key).groupBy(key).agg(*of_column)
+
+
 def correlations(rows: DataFrame, cols: list[str], key: str) -> DataFrame:
     """(feature_a, feature_b, n_articles, pearson, spearman) for every two columns; ``rows`` has one row per ``key``.
 
     Ranks come from the counts of every value, so equal values are ranked once. A constant or empty
     column has no correlations (null).
     """
-    long = rows.select(key, F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols])).alias("v"))
-    long = long.select(key, "v.*")
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    counts = I.materialize(sorted_parts(counts, [F.col("column_name"), F.col("value")]).drop("within"), "value_counts")
-    ranked = long.join(mean_ranks(counts), ["column_name", "value"]).groupBy(key).pivot("column_name", cols).agg(F.first("rank"))
     whole = lambda df: total(moments_by(df, cols, F.lit(0)).values(), cols)
     values = whole(rows)
-    pearson, spearman = _correlations(values), _correlations(whole(I.materialize(ranked, "ranked_values")))
+    spearman = _correlations(whole(I.materialize(ranked_values(rows, cols, key, values.n), "ranked_values")))
+    pearson = _correlations(values)
     number = lambda x: None if math.isnan(x) else float(x)
     out = [(cols[i], cols[j], values.n, number(pearson[i, j]), number(spearman[i, j])) for i, j in combinations(range(len(cols)), 2)]
     return rows.sparkSession.createDataFrame(out, "feature_a string, feature_b string, n_articles bigint, pearson double, spearman double")

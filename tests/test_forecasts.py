@@ -91,6 +91,17 @@ def test_correlations_equal_pandas(spark):
         assert r.n_articles == 700
 
 
+def test_values_that_many_rows_share_are_not_joined_by_value(spark):
+    rng = np.random.default_rng(8)
+    rows = pd.DataFrame({"id": np.arange(3000), "a": rng.normal(size=3000), "b": rng.integers(0, 900, 3000).astype(float)})
+    rows.loc[rows.id % 10 > 0, "a"] = 0.0
+    ranked = forecasts.ranked_values(spark.createDataFrame(rows), ["a", "b"], "id", len(rows))
+    got = ranked.toPandas().sort_values("id")
+    assert np.array_equal(got[["a", "b"]], rows[["a", "b"]].rank())
+    plan = ranked._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and plan.count("rightHint=(strategy=broadcast)") >= 2
+
+
 def test_monthly_sums_go_by_arrival_in_utc(spark):
     rows = [("2026-01-31 23:59:59", 10.0, 7.0), ("2026-01-01 00:00:00", 4.0, 5.0), ("2026-02-01 00:00:00", 1.0, 1.0)]
     scored = spark.createDataFrame(rows, "at string, shares double, prediction double").selectExpr("timestamp(at || ' UTC') arrived_at", "shares", "prediction")
