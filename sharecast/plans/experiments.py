@@ -1,13 +1,14 @@
 """The experiment grid: every configured run (``model_runs``) split, fitted, scored and evaluated.
 
-Work is shared across runs: the modelling rows are written once; feature stages are fitted once
-per split and layout, and the transformed rows are kept while the runs on them last. Only metrics (a few numbers per run) reach the driver; per-row predictions are
-written by Spark, partitioned by run.
+Work is shared across runs: the modelling rows are written once, with the part that every split
+gives them; feature stages are fitted once per split and layout, and the transformed rows are kept
+while the runs on them last. Only metrics (a few numbers per run) reach the driver; per-row
+predictions are written by Spark, partitioned by run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sharecast import columns as C
 from sharecast.operators.evaluation import confusion_counts, weighted_class_metrics
-from sharecast.operators.features import fit_features, with_selection
+from sharecast.operators.features import CATEGORY_COLUMNS, NUMERIC_VECTOR, fit_features, numeric_assembler, with_selection
 from sharecast.operators.models import GLM, LINEAR, MAJORITY, ModelConfig, bins_for, classifier, regressor
 from sharecast.operators.split import with_seeded_split
 from sharecast.plans import inputs as I
@@ -60,21 +61,37 @@ def load_runs(spark: SparkSession, base_dir: str) -> list[Run]:
     return sorted(runs, key=lambda r: (r.order, r.run_id))
 
 
+def _part_column(seed: int) -> str:
+    return f"is_train_{seed}"
+
+
 class Grid:
-    """Runs experiments over one set of modelling rows, sharing splits and fitted feature stages."""
+    """Runs experiments over one set of modelling rows, sharing splits and fitted feature stages.
 
-    def __init__(self, spark: SparkSession, base_dir: str, keyed: bool = False):
+    A split hashes whole rows of dozens of columns, and every fit reads the rows several times. So the
+    parts of all splits are found in one pass and written beside what the feature stages need.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, runs: Sequence[Run], keyed: bool = False):
         self.spark = spark
         self.keyed = keyed
         self.tiers = I.tiers(spark, base_dir)
         rows = I.modelling_rows(spark, base_dir, seed=I.SPLIT_SEED if keyed else None)
-        self.rows = with_tier(rows, self.tiers, id_col=None)
+        rows = with_tier(rows, self.tiers, id_col=None)
+        parts = ["is_train"]
+        if not keyed:
+            seeds = sorted({run.split_seed for run in runs})
+            parts = [_part_column(seed) for seed in seeds]
+            for seed, part in zip(seeds, parts):
+                rows = with_seeded_split(rows, seed, cols=C.CLEAN_COLUMNS).withColumnRenamed("is_train", part)
+        needed = [C.KEY, C.CRAWLED_AT, C.TARGET, "tier_name", *CATEGORY_COLUMNS, *C.FLAGS, NUMERIC_VECTOR, *parts]
+        self.rows = I.materialize(numeric_assembler().transform(rows).select(*needed), "experiment_rows")
         self._fitted: dict = {}
 
     def split(self, seed: int) -> DataFrame:
         if self.keyed:
             return self.rows
-        return with_seeded_split(self.rows, seed, cols=C.CLEAN_COLUMNS)
+        return self.rows.withColumn("is_train", F.col(_part_column(seed)))
 
     def _group(self, run: Run) -> tuple:
         return (None if self.keyed else run.split_seed, run.layout)
@@ -162,7 +179,7 @@ CLASSIFICATION_SCHEMA = (
 def _regression_runs(spark: SparkSession, base_dir: str, selected: bool, run_ids: set[str] | None, with_selected: bool) -> DataFrame:
     runs = [r for r in load_runs(spark, base_dir) if r.task == "regression"]
     runs = [r for r in runs if (run_ids is not None and r.run_id in run_ids) or (run_ids is None and r.use_selector == selected)]
-    grid = Grid(spark, base_dir)
+    grid = Grid(spark, base_dir, runs)
     rows = [grid.regression_row(r) for r in grid.each(runs)]
     schema = REGRESSION_SCHEMA + (", n_selected int" if with_selected else "")
     cols = [f.split()[0] for f in schema.split(", ")]
@@ -194,7 +211,7 @@ def regularized_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
 def tier_classification_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Majority baseline (test), logistic regression and forest (training) tier classification runs."""
     runs = [r for r in load_runs(spark, base_dir) if r.task == "classification"]
-    grid = Grid(spark, base_dir)
+    grid = Grid(spark, base_dir, runs)
     rows = [grid.classification_row(r) for r in grid.each(runs)]
     cols = [f.split()[0] for f in CLASSIFICATION_SCHEMA.split(", ")]
     return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], CLASSIFICATION_SCHEMA)
@@ -202,9 +219,10 @@ def tier_classification_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def model_comparison_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every configured run end to end, as one long (run_id, split, metric, value) report; written and returned."""
-    grid = Grid(spark, base_dir)
+    runs = load_runs(spark, base_dir)
+    grid = Grid(spark, base_dir, runs)
     out = []
-    for run in grid.each(load_runs(spark, base_dir)):
+    for run in grid.each(runs):
         if run.task == "regression":
             row = grid.regression_row(run)
             out += [(run.run_id, "test", m, row[m]) for m in REGRESSION_METRICS]
@@ -221,7 +239,7 @@ def model_comparison_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def shared_split_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """The configured regressions compared fairly on one keyed train/test split."""
     runs = [r for r in load_runs(spark, base_dir) if r.task == "regression"]
-    grid = Grid(spark, base_dir, keyed=True)
+    grid = Grid(spark, base_dir, runs, keyed=True)
     rows = [grid.regression_row(r) for r in grid.each(runs)]
     return spark.createDataFrame(
         [(r["run_id"], r["n_train"], r["n_test"], r["rmse"], r["r2"]) for r in rows],
@@ -232,7 +250,7 @@ def shared_split_model_comparison(spark: SparkSession, base_dir: str) -> DataFra
 def test_set_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out predictions of every configured regression on the keyed split, written partitioned by run."""
     runs = [r for r in load_runs(spark, base_dir) if r.task == "regression"]
-    grid = Grid(spark, base_dir, keyed=True)
+    grid = Grid(spark, base_dir, runs, keyed=True)
     path = fresh_dir(spark, "tables", "test_set_predictions")
     for run in grid.each(runs):
         scored, _ = grid.regression_scored(run)

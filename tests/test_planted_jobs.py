@@ -11,6 +11,7 @@ from sharecast import columns as C
 from sharecast.functions.categories import load_tiers
 from sharecast.operators.linear import penalized
 from sharecast.operators.moments import moments_by
+from sharecast.operators.split import with_seeded_split
 from sharecast.plans import articles, classification, experiments, feed, features, regression, tiers
 from sharecast.plans import inputs as I
 from sharecast.session import remove_intermediates
@@ -102,6 +103,17 @@ def test_configured_runs_find_the_rule(spark, base):
     assert len(weights) == 2 and all(r.coefficient == pytest.approx(400, abs=60) for r in weights)
 
 
+def test_splits_are_found_once_for_all_runs(spark, base):
+    runs = experiments.load_runs(spark, base)
+    grid = experiments.Grid(spark, base, runs)
+    key = [C.KEY, C.CRAWLED_AT]
+    for seed in {run.split_seed for run in runs}:
+        rows = grid.split(seed)
+        assert "xxhash64" not in rows._jdf.queryExecution().optimizedPlan().toString()
+        expected = with_seeded_split(I.modelling_rows(spark, base, seed=None), seed, cols=C.CLEAN_COLUMNS)
+        assert rows.select(*key, "is_train").exceptAll(expected.select(*key, "is_train")).isEmpty() and rows.count() == expected.count()
+
+
 def test_classifier_runs_beat_the_majority(spark, base):
     runs = {r.run_id: r for r in experiments.tier_classification_runs(spark, base).collect()}
     assert set(runs) == {"R13", "R14", "R15"}
