@@ -87,6 +87,7 @@ class Grid:
         needed = [C.KEY, C.CRAWLED_AT, C.TARGET, "tier_name", *CATEGORY_COLUMNS, *C.FLAGS, NUMERIC_VECTOR, *parts]
         self.rows = I.materialize(numeric_assembler().transform(rows).select(*needed), "experiment_rows")
         self._fitted: dict = {}
+        self._selected: dict = {}
 
     def split(self, seed: int) -> DataFrame:
         if self.keyed:
@@ -107,7 +108,9 @@ class Grid:
         feats, rows = self._fitted[key]
         if not run.use_selector:
             return feats, rows
-        selected = with_selection(feats, rows.where(F.col("is_train")))
+        if key not in self._selected:
+            self._selected[key] = with_selection(feats, rows.where(F.col("is_train")))
+        selected = self._selected[key]
         return selected, selected.model.stages[-1].transform(rows)
 
     def each(self, runs: list[Run]) -> Iterator[Run]:
@@ -125,6 +128,7 @@ class Grid:
         for _, rows in self._fitted.values():
             rows.unpersist()
         self._fitted.clear()
+        self._selected.clear()
 
     # Regression -----------------------------------------------------------------------------
 

@@ -114,6 +114,14 @@ def test_splits_are_found_once_for_all_runs(spark, base):
         assert rows.select(*key, "is_train").exceptAll(expected.select(*key, "is_train")).isEmpty() and rows.count() == expected.count()
 
 
+def test_runs_of_one_split_and_layout_share_their_selection(spark, base):
+    runs = {run.run_id: run for run in experiments.load_runs(spark, base)}
+    grid = experiments.Grid(spark, base, list(runs.values()))
+    linear, ridge, lasso, other = (grid.features(runs[r])[0] for r in ("R6", "R11", "R12", "R7"))
+    grid.release()
+    assert linear is ridge is lasso and other is not linear
+
+
 def test_classifier_runs_beat_the_majority(spark, base):
     runs = {r.run_id: r for r in experiments.tier_classification_runs(spark, base).collect()}
     assert set(runs) == {"R13", "R14", "R15"}
