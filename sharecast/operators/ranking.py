@@ -27,15 +27,19 @@ def with_position(parts: DataFrame) -> DataFrame:
     return parts.join(F.broadcast(starts), "part").withColumn("position", F.col("start") + F.col("within") + 1).drop("part", "within", "start")
 
 
+def with_running_count(parts: DataFrame) -> DataFrame:
+    """Add ``up_to`` to (slot, value, cnt, part) rows: how many rows hold a value of its column up to this one, within its range."""
+    in_range = Window.partitionBy("slot", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return parts.withColumn("up_to", F.sum("cnt").over(in_range))
+
+
 def mean_ranks(counts: DataFrame) -> DataFrame:
-    """(slot, value, cnt, rank) from written (slot, value, cnt) rows, one per value of a column.
+    """(slot, value, cnt, rank) from written :func:`with_running_count` rows, one per value of a column.
 
-    Equal values share the mean of the places they take. Values are put in order within ranges, and a
-    range starts behind the totals of those before it.
+    Equal values share the mean of the places they take. A range starts behind the totals of those
+    before it; its values were put in order before they were written.
     """
-    in_range = Window.partitionBy("slot", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    held = counts.groupBy("slot", "part").agg(F.sum("cnt").alias("held"))
+    held = counts.groupBy("slot", "part").agg(F.max("up_to").alias("held"))
     starts = held.select("slot", "part", (F.sum("held").over(Window.partitionBy("slot").orderBy("part")) - F.col("held")).alias("start"))
-    before = F.col("start") + F.coalesce(F.sum("cnt").over(in_range), F.lit(0))
     # One row per column and range.
-    return counts.join(F.broadcast(starts), ["slot", "part"]).select("slot", "value", "cnt", (before + (F.col("cnt") + 1) / 2).alias("rank"))
+    return counts.join(F.broadcast(starts), ["slot", "part"]).select("slot", "value", "cnt", (F.col("start") + F.col("up_to") - (F.col("cnt") - 1) / 2).alias("rank"))

@@ -16,7 +16,7 @@ from sharecast.functions.distributions import t_quantile
 from sharecast.operators.cleaning import all_finite
 from sharecast.operators.linear import inverse_products, least_squares
 from sharecast.operators.moments import Moments, moments_by, total
-from sharecast.operators.ranking import mean_ranks, sorted_parts, with_position
+from sharecast.operators.ranking import mean_ranks, sorted_parts, with_position, with_running_count
 from sharecast.operators.split import with_keyed_split
 from sharecast.plans import inputs as I
 from sharecast.plans.linear import COLUMNS, JUDGED_SLOTS, complete_articles
@@ -143,10 +143,14 @@ def ranked_values(rows: DataFrame, cols: list[str], key: str, n: int) -> DataFra
     long = rows.select(key, F.explode(F.array(*[F.struct(F.lit(i).alias("slot"), F.col(c).cast("double").alias("value")) for i, c in enumerate(cols)])).alias("v"))
     long = long.select(key, "v.*")
     counts = long.groupBy("slot", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    ranks = mean_ranks(I.materialize(sorted_parts(counts, [F.col("slot"), F.col("value")]).drop("within"), "value_counts"))
-    is_common = F.col("cnt") * COMMON_VALUES > n
+    parts = sorted_parts(counts, [F.col("slot"), F.col("value")]).drop("within")
+    counts = I.materialize(with_running_count(parts), "value_counts")
+    ranks = mean_ranks(counts)
+    # The count is compared with a number, so that the scan can skip pages without common values.
+    is_common = F.col("cnt") > n // COMMON_VALUES
     common, rare = F.broadcast(ranks.where(is_common).drop("cnt")), ranks.where(~is_common).drop("cnt")
-    found = long.join(common, ["slot", "value"]).unionByName(long.join(common, ["slot", "value"], "left_anti").join(rare, ["slot", "value"]))
+    not_common = long.join(F.broadcast(counts.where(is_common).select("slot", "value")), ["slot", "value"], "left_anti")
+    found = long.join(common, ["slot", "value"]).unionByName(not_common.join(rare, ["slot", "value"]))
     # Narrow rows are moved to their key before they become one wide row.
     of_column = [F.max(F.when(F.col("slot") == i, F.col("rank"))).alias(c) for i, c in enumerate(cols)]
     return found.select(key, "slot", "rank").repartition(key).groupBy(key).agg(*of_column)

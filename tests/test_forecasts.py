@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 import pandas as pd
@@ -102,6 +103,17 @@ def test_values_that_many_rows_share_are_not_joined_by_value(spark):
     assert "LeftAnti" in plan and plan.count("rightHint=(strategy=broadcast)") >= 2
 
 
+def test_ranks_come_from_values_that_were_put_in_order_once(spark):
+    """Values that two rows share, and both zeros, take the mean of their places."""
+    rows = pd.DataFrame({"id": np.arange(2500), "a": np.arange(2500) // 2 * 0.5, "b": np.where(np.arange(2500) % 3, 0.0, -0.0)})
+    ranked = forecasts.ranked_values(spark.createDataFrame(rows), ["a", "b"], "id", len(rows))
+    got = ranked.toPandas().sort_values("id")
+    assert np.array_equal(got[["a", "b"]], rows[["a", "b"]].rank())
+    plan = ranked._jdf.queryExecution().optimizedPlan().toString()
+    assert "windowspecdefinition(slot" in plan and not re.search(r"windowspecdefinition\([^)]*value#", plan)
+    assert len(re.findall(r"Relation \[[^]]*cnt#", plan)) == 5
+
+
 def test_monthly_sums_go_by_arrival_in_utc(spark):
     rows = [("2026-01-31 23:59:59", 10.0, 7.0), ("2026-01-01 00:00:00", 4.0, 5.0), ("2026-02-01 00:00:00", 1.0, 1.0)]
     scored = spark.createDataFrame(rows, "at string, shares double, prediction double").selectExpr("timestamp(at || ' UTC') arrived_at", "shares", "prediction")
