op9_benchmark_decontamination: move only texts that share a fingerprint

Symptom: every document's whole text was shuffled to join it with the few documents that share fingerprints with the benchmark.
Evidence: the job wrote 114 MB of shuffle data over 0.10 GB of documents and 567 MB over 0.51 GB, 563 MB of it the texts; only 6,863 of 256,410 documents had a shared fingerprint.
Fix: the scan that matches fingerprints against the broadcast benchmark keys hands on the matching texts itself. All other documents are joined by id, a hash of the text and their word count. No documents are broadcast by this, and a benchmark too large to broadcast still shuffles both sides.
Effect: at 0.6 GB of input CPU 584 -> 505 s, shuffle 0.69 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.24 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 140 -> 105 MB; at 6 GB of input CPU 5183 -> 4134 s, shuffle 6.89 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.39 GB, longest task 143 -> 98 s, peak JVM execution memory of a task 135 -> 136 MB; with hot keys, at 0.6 GB of input CPU 363 -> 270 s, shuffle 0.20 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.37 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 71 -> 67 MB.

@@ -9,7 +9,7 @@ discards hash coincidences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharecast.llm.storage import written
@@ -22,10 +22,14 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # larger benchmark are joined by shuffling both sides.
 BROADCAST_ROWS = 1_000_000
 
-_WORDS = (
-    f"array_remove(split(translate(coalesce(text, ''), '{UPPER}', '{LOWER}'), "
-    r"r'[\x00-\x2F\x3A-\x60\x7B-\x7F]+'), '')"
-)
+
+def _split(text: str) -> str:
+    """SQL for the words of a text: letters and digits, and all characters beyond ASCII."""
+    return rf"array_remove(split({text}, r'[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'), '')"
+
+
+_WORDS = _split(f"translate(coalesce(text, ''), '{UPPER}', '{LOWER}')")
+_N_WORDS = f"""size({_split("coalesce(text, '')")})"""
 
 
 def _grams(words: str, size: int) -> str:
@@ -54,6 +58,14 @@ def _fingerprints(short_lengths: list[int]) -> str:
     return f"concat({', '.join([f'transform({winnowed}, h -> struct(h as hash, {GRAM} as gram))', *runs])})"
 
 
+def _each_print(texts: DataFrame) -> DataFrame:
+    """A row per fingerprint of each text, and a row of nulls for a text without any.
+
+    A plain explode would have Spark filter out empty arrays first, and compute the fingerprints again for that.
+    """
+    return texts.select("*", F.explode_outer("prints").alias("p")).select("*", "p.*")
+
+
 def _item_index(items: DataFrame) -> tuple[DataFrame, list[int]]:
     """(hash, gram, item, at) of each item's fingerprints, and the lengths of items shorter than WINDOW.
 
@@ -91,23 +103,36 @@ def find_contamination(
     index, short_lengths = _item_index(items)
     index = written(index, "benchmark_fingerprints")
 
-    prints = _word_hashes(docs, "doc").select("doc", F.explode(F.expr(_fingerprints(short_lengths))).alias("p")).select("doc", "p.*")
+    texts = _word_hashes(docs, "doc", "text").select("doc", "text", F.expr(_fingerprints(short_lengths)).alias("prints"))
     keys = written(index.select("hash", "gram").distinct(), "benchmark_hashes")
     if keys.count() <= BROADCAST_ROWS:
         keys = F.broadcast(keys)
+        # Where every task has all the keys, only texts that share a fingerprint are moved.
+        texts = written(_each_print(texts).join(keys, ["hash", "gram"], "left_semi").select(texts.columns).distinct(), "sharing_texts")
     # What is left are fingerprints of shared text. They go back to their documents to be placed.
+    prints = _each_print(texts).select("doc", "hash", "gram")
     places = written(prints.join(keys, ["hash", "gram"], "left_semi").distinct().join(index, ["hash", "gram"]), "shared_fingerprints")
     # An item's words travel once per document that shares text with it.
-    texts = places.select("doc", "item").distinct().join(items, "item").groupBy("doc").agg(
+    shared_items = places.select("doc", "item").distinct().join(items, "item").groupBy("doc").agg(
         F.map_from_entries(F.collect_list(F.struct("item", F.struct("item_id", "words")))).alias("texts")
     )
-    places = places.groupBy("doc").agg(F.collect_list(F.struct("hash", "gram", "item", "at")).alias("places")).join(texts, "doc")
-    return _extended(docs.join(places, "doc", "left")).withColumnRenamed("doc", id_col)
+    places = places.groupBy("doc").agg(F.collect_list(F.struct("hash", "gram", "item", "at")).alias("places")).join(shared_items, "doc")
+    found = _extended(texts.select("doc", "text").join(places, "doc")).dropDuplicates(["doc", "digest"])
+    counted = docs.select("doc", _digest(), F.expr(_N_WORDS).cast("long").alias("n_words"))
+    none = lambda column: F.coalesce(column, F.array().cast(found.schema[column].dataType)).alias(column)
+    return counted.join(found, ["doc", "digest"], "left").select(
+        F.col("doc").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), none("items"), none("hits")
+    )
+
+
+def _digest() -> Column:
+    """Tells apart the texts of rows that repeat an id."""
+    return F.xxhash64("text").alias("digest")
 
 
 def _extended(rows: DataFrame) -> DataFrame:
     """Align each document with the items it shares fingerprints with and compare their words."""
-    rows = rows.select("doc", F.expr(f"transform({_WORDS}, w -> xxhash64(w))").alias("words"), "places", "texts")
+    rows = rows.select("doc", _digest(), F.expr(f"transform({_WORDS}, w -> xxhash64(w))").alias("words"), "places", "texts")
     # Where each shared fingerprint lies in the document gives the item's offset there.
     aligned = f"""array_distinct(flatten(transform(array_distinct(transform(places, p -> p.gram)), n ->
         flatten(transform(array(case when n = {GRAM} then {_grams("words", GRAM)} else
@@ -116,9 +141,9 @@ def _extended(rows: DataFrame) -> DataFrame:
             transform(filter(transform(g, (h, i) -> case when h = p.hash then i end), i -> i is not null),
                       i -> struct(i - p.at as shift, p.item as item)))))))))"""
     rows = rows.select(
-        "doc", F.size("words").cast("long").alias("n_words"), "words",
-        F.expr(f"""case when places is not null then transform({aligned},
-            a -> struct(a.shift as shift, texts[a.item].item_id as item_id, texts[a.item].words as item)) end""").alias("aligned"),
+        "doc", "digest", "words",
+        F.expr(f"""transform({aligned},
+            a -> struct(a.shift as shift, texts[a.item].item_id as item_id, texts[a.item].words as item))""").alias("aligned"),
     )
     # Equal words on the alignment, cut into runs: a run counts from WINDOW words on, or when it
     # is the whole of a shorter item.
@@ -133,12 +158,12 @@ def _extended(rows: DataFrame) -> DataFrame:
             acc -> acc.runs),
           r -> r.to - r.from >= least({WINDOW}, size(a.item))),
         r -> struct(r.from as from, r.to as to, a.item_id as item_id))))"""
-    rows = rows.select("doc", "n_words", F.coalesce(F.expr(runs), F.expr("cast(array() as array<struct<from: int, to: int, item_id: string>>)")).alias("hits"))
+    rows = rows.select("doc", "digest", F.expr(runs).alias("hits"))
     # The runs sorted by start: each adds the words beyond the furthest end so far.
     n_hit = """aggregate(array_sort(hits), struct(0L as n, 0 as end),
         (acc, r) -> struct(acc.n + greatest(0, r.to - greatest(r.from, acc.end)) as n, greatest(acc.end, r.to) as end), acc -> acc.n)"""
     return rows.select(
-        "doc", "n_words", F.expr(n_hit).alias("n_hit"),
+        "doc", "digest", F.expr(n_hit).alias("n_hit"),
         F.expr("array_sort(array_distinct(filter(transform(hits, r -> r.item_id), i -> i is not null)))").alias("items"), "hits",
     )
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import known_language
+from sharecast.llm import decontamination
 from sharecast.llm.decontamination import find_contamination, is_contaminated
 from sharecast.llm.language import identify_languages, train_on_documents
 from sharecast.llm.quality_model import fit_quality_model, score_quality
@@ -93,6 +94,23 @@ def test_contamination_finds_every_shared_window(spark):
     assert [i for i, r in sorted(got.items()) if r.bad] == [1, 3, 6]
 
 
+@pytest.mark.parametrize("broadcast_rows", [decontamination.BROADCAST_ROWS, 0])
+def test_only_texts_that_share_fingerprints_are_moved(spark, monkeypatch, broadcast_rows):
+    """Rows that repeat an id are judged by their own text; those without an id or a text are only counted."""
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
+    item = words(1, 40)
+    docs = [(1, item), (1, item), (2, item + " more"), (2, "x " + words(2, 30)), (3, "Other TEXT"), (None, item), (4, None)]
+    items = spark.createDataFrame([(10, item)], "item_id long, text string")
+    found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), items)
+    got = sorted(((r.doc_id or 0, r.n_words, r.n_hit, r["items"], len(r.hits)) for r in found.collect()))
+    assert got == [(0, 40, 0, [], 0), *[(1, 40, 40, ["10"], 1)] * 2, (2, 31, 0, [], 0), (2, 41, 40, ["10"], 1), (3, 2, 0, [], 0), (4, 0, 0, [], 0)]
+    plan = found._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().head()
+    moved = plan.left().output()
+    assert "text" not in [moved.apply(i).name() for i in range(moved.size())]
+
+
 def test_languages_are_told_apart_even_within_a_text(spark):
     sample = {
         "en": "the weather was good and they walked through the old town with their friends".split(),
