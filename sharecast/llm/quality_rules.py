@@ -56,12 +56,13 @@ def text_measures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.expr(f"filter(split(text, '\\n'), l -> l rlike r'[^{SPACE}]')").alias("lines"),
     )
     stop = ", ".join(f"'{w}'" for w in dict.fromkeys(STOP_WORDS))
+    window = ", ".join(f"h[i + {k}]" for k in range(REPEAT_WINDOW))
     counted = words.select(
         "id",
         F.size("words").cast("long").alias("n_words"),
-        F.length(F.translate("text", " \t\n\v\f\r", "")).cast("long").alias("word_chars"),
-        F.expr(f"length(text) - length(translate(text, '{SYMBOLS}', ''))").cast("long").alias("n_symbols"),
-        F.expr("length(text) - length(translate(text, '!', ''))").cast("long").alias("n_shouts"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.expr(f"regexp_count(text, '[{SYMBOLS}]')").cast("long").alias("n_symbols"),
+        F.expr("length(text) - length(replace(text, '!', ''))").cast("long").alias("n_shouts"),
         F.expr(f"size(filter(words, w -> lower(w) in ({stop})))").cast("long").alias("n_stop_words"),
         F.size("lines").cast("long").alias("n_lines"),
         F.expr("size(lines) - size(array_distinct(lines))").cast("long").alias("n_dup_lines"),
@@ -69,8 +70,7 @@ def text_measures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             # The inner transform over a one-element array binds the word hashes once per document.
             f"""case when size(words) >= {REPEAT_WINDOW} then
                   transform(array(transform(words, w -> xxhash64(w))),
-                            h -> transform(sequence(1, size(h) - {REPEAT_WINDOW - 1}),
-                                           i -> xxhash64(slice(h, i, {REPEAT_WINDOW}))))[0]
+                            h -> transform(sequence(0, size(h) - {REPEAT_WINDOW}), i -> xxhash64({window})))[0]
                 else array() end"""
         ).alias("windows"),
     )

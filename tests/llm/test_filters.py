@@ -43,6 +43,15 @@ def test_quality_rules_measure_and_judge(spark):
     assert quality_rules(docs.limit(0)).isEmpty()
 
 
+def test_marks_and_windows_are_counted_without_copies(spark):
+    """Translating goes through a text letter by letter, and slicing copies every window of words."""
+    docs = spark.createDataFrame([(1, "é!\v#ü\f$ <b>\r!! 😀|*"), (2, "a b c d e " * 2), (3, "a b c d e"), (3, None)], "doc_id long, text string")
+    found = quality_rules(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_shouts", "n_repeat_words")
+    assert sorted(map(tuple, found.collect())) == [(1, 6, 13, 6, 3, 0), (2, 10, 10, 0, 0, 10), (3, 0, 0, 0, 0, 0), (3, 5, 5, 0, 0, 0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "translate(" not in plan and "slice(" not in plan
+
+
 # The credentials below are made up for this test.
 KEY = "AKIA" + "ABCDEFGH12345678"
 
